@@ -226,7 +226,7 @@ def fact_bookings(current_bookings: DataFrame, base_flights: DataFrame, current_
         flag(s == "CHANGED").alias("is_changed"), flag(s == "FLOWN").alias("is_flown"),
         flag(F.col("ancillary_revenue_usd") > 0).alias("has_ancillary"),
         F.datediff(F.col("_dep_date"), F.col("booking_date")).alias("lead_time_days"),
-        "customer_segment", "loyalty_tier", "route_id")
+        "customer_segment", "loyalty_tier", "route_id", "bags_count", "seat_selection_flag")
 
 
 FACT_BOOKINGS_COLUMNS = [

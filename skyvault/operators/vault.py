@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from skyvault.functions.keys import hash_diff, hash_diff_of, hash_key, hash_link, norm
 from skyvault.sources.sinks import incremental_append
 
-# Hub specs: hub name -> business key column of its staged source.
-HUB_KEYS = {"airport": "airport_code", "route": "route_id", "flight": "flight_id", "booking": "booking_id",
-            "customer": "customer_id"}
+# Hub specs: hub name -> (staged source, business key column).
+HUB_KEYS = {"airport": ("airports", "airport_code"), "route": ("routes", "route_id"),
+            "flight": ("flights", "flight_id"), "booking": ("bookings", "booking_id"),
+            "customer": ("customers", "customer_id")}
 
 
 def _load_date(run_ts: dt.datetime) -> Column:
@@ -34,8 +35,8 @@ def hub(stg: DataFrame, name: str, key: str, run_ts: dt.datetime) -> DataFrame:
 def vault_hubs(staged: dict[str, DataFrame], run_ts: dt.datetime) -> DataFrame:
     """The five hubs stacked as (hub, hash_key, business_key, load_date, record_source)."""
     parts = []
-    for name, key in HUB_KEYS.items():
-        parts.append(staged[name].where(F.col(key).isNotNull()).select(
+    for name, (source, key) in HUB_KEYS.items():
+        parts.append(staged[source].where(F.col(key).isNotNull()).select(
             F.lit(name).alias("hub"), hash_key(key).alias("hash_key"), F.col(key).alias("business_key"),
             _load_date(run_ts), F.col("_source").alias("record_source")))
     out = parts[0]

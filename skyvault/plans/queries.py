@@ -183,3 +183,248 @@ def route_sentiment_diagnosis(spark, root):
     wh = _wh(spark, root)
     return A.route_sentiment_diagnosis(wh.route_summary(), A.route_recent_complaints(
         wh.stg("complaints"), wh.current_flights()), A.route_recent_reviews(wh.stg("reviews")))
+
+
+# ------------------------------------------------------------------ keys, vault and history
+def business_hash_keys(spark, root):
+    from skyvault.operators.vault import business_hash_keys as bhk
+    return bhk(_wh(spark, root).stg("customers"))
+
+
+def link_hash_keys(spark, root):
+    from skyvault.operators.vault import lnk_booking
+    wh = _wh(spark, root)
+    return lnk_booking(wh.stg("bookings"), wh.run_ts)
+
+
+def attribute_hash_diff(spark, root):
+    from skyvault.functions.keys import hash_diff_of
+    from skyvault.plans.warehouse import SNAPSHOT_SPECS
+    c = _wh(spark, root).stg("flight_costs")
+    return c.select("flight_id", hash_diff_of(c, SNAPSHOT_SPECS["flight_costs"][1]).alias("hash_diff"))
+
+
+def vault_hubs(spark, root):
+    from skyvault.operators.vault import vault_hubs as hubs
+    wh = _wh(spark, root)
+    return hubs({k: wh.stg(k) for k in ("airports", "routes", "flights", "bookings", "customers")}, wh.run_ts)
+
+
+def flight_incident_link(spark, root):
+    from skyvault.operators.vault import lnk_flight_incident
+    wh = _wh(spark, root)
+    return lnk_flight_incident(wh.stg("support_tickets"), wh.stg("complaints"), wh.run_ts)
+
+
+def flight_sentiment_signals(spark, root):
+    return _wh(spark, root).sentiment_signals()
+
+
+def _history_query(source: str, name: str):
+    def run(spark: SparkSession, root: str) -> DataFrame:
+        return _wh(spark, root).history(source)
+    run.__name__ = name
+    run.__doc__ = f"SCD2 history of {source} after its default loads."
+    return run
+
+
+scd2_customers = _history_query("customers", "scd2_customers")
+scd2_bookings = _history_query("bookings", "scd2_bookings")
+scd2_flight_operations = _history_query("flights", "scd2_flight_operations")
+
+
+def sat_booking_details(spark, root):
+    from skyvault.operators.vault import sat_booking_details as sat
+    return sat(_wh(spark, root).history("bookings"))
+
+
+def as_of_version_lookup(spark, root):
+    from skyvault.operators.history import as_of_lookup
+    from skyvault.plans.warehouse import default_loads
+    wh = _wh(spark, root)
+    instants = spark.createDataFrame([(t,) for t in default_loads("bookings", wh.run_ts)], "as_of timestamp_ntz")
+    return as_of_lookup(wh.history("bookings"), "booking_id", instants)
+
+
+def snapshot_extracts(spark, root):
+    """Historise the seven snapshot sources (persisted, resumable) and report versions per source."""
+    from skyvault.plans.jobs import snapshot_extracts as job
+    return job(spark, root)
+
+
+def _sat_history(wh, source: str, hk_name: str, key: str) -> DataFrame:
+    from skyvault.functions.keys import hash_key
+    return wh.history(source).select(hash_key(key).alias(hk_name), "valid_from", "valid_to", "version_id")
+
+
+def pit_route(spark, root):
+    from skyvault.functions.keys import hash_key
+    from skyvault.operators.bridges import pit_table
+    wh = _wh(spark, root)
+    hub = wh.stg("routes").select(hash_key("route_id").alias("route_hk"))
+    return pit_table(hub, "route_hk", [(_sat_history(wh, "routes", "route_hk", "route_id"), "sat_route_details_pk")])
+
+
+def pit_customer(spark, root):
+    from skyvault.functions.keys import hash_key
+    from skyvault.operators.bridges import pit_table
+    wh = _wh(spark, root)
+    hub = wh.stg("customers").select(hash_key("customer_id").alias("customer_hk"))
+    loyalty = wh.history("loyalty_activity").select(
+        hash_key("customer_id").alias("customer_hk"), "valid_from", "valid_to", "version_id")
+    return pit_table(hub, "customer_hk", [
+        (_sat_history(wh, "customers", "customer_hk", "customer_id"), "sat_customer_profile_pk"),
+        (loyalty, "sat_customer_loyalty_pk")])
+
+
+def pit_flight(spark, root):
+    from skyvault.functions.keys import hash_key
+    from skyvault.operators.bridges import pit_table
+    wh = _wh(spark, root)
+    hub = wh.stg("flights").select(hash_key("flight_id").alias("flight_hk"))
+    sent = wh.sentiment_signals().select(
+        "flight_hk", F.col("load_date").cast("timestamp_ntz").alias("valid_from"),
+        F.lit(None).cast("timestamp_ntz").alias("valid_to"), F.col("signal_hk").alias("version_id"))
+    return pit_table(hub, "flight_hk", [
+        (_sat_history(wh, "flights", "flight_hk", "flight_id"), "sat_flight_operations_pk"),
+        (_sat_history(wh, "flight_costs", "flight_hk", "flight_id"), "sat_flight_costs_pk"),
+        (sent, "sat_flight_sentiment_pk")])
+
+
+def bridge_flight_booking(spark, root):
+    from skyvault.operators.bridges import bridge_flight_booking as b
+    wh = _wh(spark, root)
+    return b(wh.current_flights(), wh.stg("routes"), wh.current_bookings())
+
+
+def bridge_customer_flight(spark, root):
+    from skyvault.operators.bridges import bridge_customer_flight as b
+    wh = _wh(spark, root)
+    return b(wh.stg("customers"), wh.current_bookings(), wh.current_flights(), wh.stg("routes"))
+
+
+def bridge_flight_customer(spark, root):
+    from skyvault.operators.bridges import bridge_flight_customer as b
+    wh = _wh(spark, root)
+    return b(wh.current_bookings(), wh.current_flights(), wh.stg("customers"), wh.stg("routes"))
+
+
+def bridge_route_performance(spark, root):
+    from skyvault.operators.bridges import bridge_route_performance as b
+    wh = _wh(spark, root)
+    return b(wh.current_flights(), wh.stg("routes"), wh.stg("airports"))
+
+
+# ------------------------------------------------------------------ data-quality checks
+def _staged_tables(wh: Warehouse) -> dict[str, DataFrame]:
+    from skyvault.sources.raw import SOURCE_TABLES
+    return {S.STAGED_NAMES[s]: wh.stg(s) for s in SOURCE_TABLES}
+
+
+def _union(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def check_unique(spark, root):
+    from skyvault.operators.quality import STAGED_KEYS, check_unique as cu
+    t = _staged_tables(_wh(spark, root))
+    return _union([cu(t[name], key).select(F.lit(name).alias("table_name"), F.lit(key).alias("column_name"),
+                                           "value", "n_rows") for name, key in STAGED_KEYS.items()])
+
+
+def check_not_null(spark, root):
+    from skyvault.operators.quality import STAGED_KEYS
+    wh = _wh(spark, root)
+    t = _staged_tables(wh)
+    checks = [("stg_bookings", "ticket_price_usd", None), ("stg_flight_costs", "total_cost_usd", None)]
+    checks += [(name, key, None) for name, key in STAGED_KEYS.items()]
+    parts = []
+    for name, col, filt in checks:
+        parts.append(t[name].agg(F.sum(F.when(F.col(col).isNull(), 1).otherwise(0)).alias("failures")).select(
+            F.lit(name).alias("table_name"), F.lit(col).alias("column_name"), F.lit(filt).cast("string").alias("filter"),
+            F.coalesce(F.col("failures"), F.lit(0)).cast("bigint").alias("failures")))
+    ff = wh.fact_flights()
+    parts.append(ff.agg(F.sum(F.when((F.col("is_cancelled") == 0) & F.col("load_factor").isNull(), 1).otherwise(0))
+                        .alias("failures")).select(
+        F.lit("fact_flights").alias("table_name"), F.lit("load_factor").alias("column_name"),
+        F.lit("is_cancelled = 0").alias("filter"), F.coalesce(F.col("failures"), F.lit(0)).cast("bigint").alias("failures")))
+    return _union(parts)
+
+
+def check_accepted_values(spark, root):
+    from skyvault.operators import quality as Qy
+    t = _staged_tables(_wh(spark, root))
+    specs = [("stg_flights", "flight_status", Qy.FLIGHT_STATUSES), ("stg_bookings", "booking_status", Qy.BOOKING_STATUSES),
+             ("stg_customers", "loyalty_tier", Qy.LOYALTY_TIERS)]
+    return _union([Qy.check_accepted_values(t[n], c, v).select(F.lit(n).alias("table_name"), F.lit(c).alias("column_name"),
+                                                              "value", "n_rows") for n, c, v in specs])
+
+
+def check_relationships(spark, root):
+    from skyvault.operators.quality import check_relationships as cr
+    t = _staged_tables(_wh(spark, root))
+    specs = [("stg_flights", "route_id", "stg_routes", "route_id"),
+             ("stg_bookings", "customer_id", "stg_customers", "customer_id"),
+             ("stg_bookings", "flight_id", "stg_flights", "flight_id"),
+             ("stg_routes", "origin_airport_code", "stg_airports", "airport_code"),
+             ("stg_routes", "destination_airport_code", "stg_airports", "airport_code")]
+    return _union([cr(t[c], cc, t[p], pf).select(F.lit(c).alias("child"), F.lit(cc).alias("child_column"),
+                                                 F.lit(p).alias("parent"), "value", "n_rows")
+                   for c, cc, p, pf in specs])
+
+
+def check_expression(spark, root):
+    from skyvault.operators.quality import check_expression as ce
+    fl = _wh(spark, root).stg("flights")
+    return _union([ce(fl, pred).select("flight_id", "extracted_at", F.lit(pred).alias("predicate"))
+                   for pred in ("delay_min >= 0", "actual_arrival >= actual_departure")])
+
+
+def run_quality_report(spark, root):
+    from skyvault.plans.jobs import quality_for_layer
+    return quality_for_layer(_wh(spark, root), "staging")
+
+
+# ------------------------------------------------------------------ build jobs
+def build_warehouse(spark, root):
+    from skyvault.plans.jobs import build_warehouse as job
+    return job(spark, root)
+
+
+def stage_sources(spark, root):
+    from skyvault.plans.jobs import stage_sources as job
+    return job(spark, root)
+
+
+def build_star_schema(spark, root):
+    from skyvault.plans.jobs import build_star_schema as job
+    return job(spark, root)
+
+
+def publish_semantic_layer(spark, root):
+    from skyvault.plans.jobs import publish_semantic_layer as job
+    return job(spark, root)
+
+
+def build_raw_vault(spark, root):
+    """Row counts of the vault tables (hubs, links, satellites) built from staging and snapshots."""
+    from skyvault.plans.jobs import LAYER_TABLES
+    wh = _wh(spark, root)
+    return _union([b(wh).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("table_name"), "row_count")
+                   for n, b in LAYER_TABLES["vault"].items()])
+
+
+def build_business_vault(spark, root):
+    """Row counts of the point-in-time tables and the four bridges."""
+    parts = []
+    for name, fn in (("pit_route", pit_route), ("pit_customer", pit_customer), ("pit_flight", pit_flight),
+                     ("bridge_flight_booking", bridge_flight_booking),
+                     ("bridge_customer_flight", bridge_customer_flight),
+                     ("bridge_flight_customer", bridge_flight_customer),
+                     ("bridge_route_performance", bridge_route_performance)):
+        parts.append(fn(spark, root).agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(name).alias("table_name"), "row_count"))
+    return _union(parts)

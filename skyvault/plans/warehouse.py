@@ -14,6 +14,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skyvault.operators import history as H
 from skyvault.operators import kpis as K
 from skyvault.operators import labels as L
 from skyvault.operators import marts as M
@@ -174,3 +175,42 @@ class Warehouse:
 
     def route_summary(self) -> DataFrame:
         return self.route_summary_full().select(*W.ROUTE_SUMMARY_COLUMNS)
+
+    # ------------------------------------------------------------ history
+    def history(self, source: str, loads: list[dt.datetime] | None = None) -> DataFrame:
+        """SCD2 history of a snapshot source after its default (or given) loads."""
+        key, check, sched = SNAPSHOT_SPECS[source]
+        ts_col = None if sched == "run" else "extracted_at"
+        loads = loads or default_loads(source, self.run_ts)
+        return self._get("history", f"snap_{source}", lambda: H.scd2_history(
+            self.stg(source), key, check, loads, ts_col=ts_col))
+
+
+# ---------------------------------------------------------------- history specs
+# Snapshot sources: key, checked columns, and how loads are scheduled
+# ("run" = one load at run_ts; otherwise the default load instants).
+SNAPSHOT_SPECS = {
+    "airports": ("airport_code", ["airport_name", "city", "country", "timezone", "latitude", "longitude"], "run"),
+    "routes": ("route_id", ["origin_airport_code", "destination_airport_code", "route_type", "distance_km",
+                            "block_time_min"], "run"),
+    "customers": ("customer_id", ["first_name", "last_name", "gender", "country", "city", "customer_segment",
+                                  "loyalty_tier", "preferred_channel"], "monthly:2023-12-01:2027-07-01"),
+    "flights": ("flight_id", ["flight_status", "delay_min", "actual_departure", "actual_arrival"],
+                "weekly:2024-01-01:2026-03-02"),
+    "flight_costs": ("flight_id", ["fuel_cost_usd", "crew_cost_usd", "airport_handling_usd", "maintenance_usd",
+                                   "total_cost_usd"], "run"),
+    "bookings": ("booking_id", ["booking_status", "ticket_price_usd", "ancillary_revenue_usd", "bags_count",
+                                "seat_selection_flag"], "monthly:2023-02-01:2026-08-01"),
+    "loyalty_activity": ("activity_id", ["points_earned", "points_redeemed", "balance_after", "loyalty_tier"], "run"),
+}
+
+
+def default_loads(source: str, run_ts: dt.datetime) -> list[dt.datetime]:
+    """The default load instants of a snapshot source."""
+    sched = SNAPSHOT_SPECS[source][2]
+    if sched == "run":
+        return [run_ts]
+    kind, first, last = sched.split(":")
+    f, la = dt.date.fromisoformat(first), dt.date.fromisoformat(last)
+    return H.monthly_loads(f, la) if kind == "monthly" else H.weekly_loads(f, la)
+
