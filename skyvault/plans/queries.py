@@ -428,3 +428,73 @@ def build_business_vault(spark, root):
         parts.append(fn(spark, root).agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("table_name"), "row_count"))
     return _union(parts)
+
+
+# ------------------------------------------------------------------ feedback documents and vectors
+def _corpus(wh: Warehouse) -> DataFrame:
+    from skyvault.operators.feedback import corpus_full
+    return corpus_full(wh.stg("complaints"), wh.stg("reviews"), wh.stg("support_tickets"))
+
+
+def feedback_corpus(spark, root):
+    from skyvault.operators.feedback import CORPUS_COLUMNS
+    return _corpus(_wh(spark, root)).select(*CORPUS_COLUMNS)
+
+
+def embed_text(spark, root):
+    return _corpus(_wh(spark, root)).select("doc_id", "embed_text")
+
+
+def _store(spark, root) -> DataFrame:
+    from skyvault.operators.feedback import embed_documents
+    wh = _wh(spark, root)
+    return embed_documents(_corpus(wh), wh.run_ts)
+
+
+def refresh_feedback_vectors(spark, root):
+    from skyvault.plans.vectors import refresh_vectors
+    wh = _wh(spark, root)
+    return refresh_vectors(spark, _corpus(wh), run_ts=wh.run_ts)
+
+
+def embedding_store_stats(spark, root):
+    from skyvault.operators.feedback import store_stats
+    return store_stats(refresh_feedback_vectors(spark, root))
+
+
+def search_feedback(spark, root):
+    from skyvault.operators.feedback import DEFAULT_QUERIES, search
+    store = _store(spark, root)
+    if store.isEmpty():
+        raise ValueError("the vector store is empty")
+    return search(store, DEFAULT_QUERIES)
+
+
+def similar_feedback(spark, root):
+    from skyvault.operators.feedback import default_probe, similar_documents
+    store = _store(spark, root)
+    return similar_documents(store, default_probe(store))
+
+
+def approx_feedback_search(spark, root):
+    from skyvault.operators.feedback import DEFAULT_QUERIES, approximate_search
+    return approximate_search(_store(spark, root), DEFAULT_QUERIES)
+
+
+# ------------------------------------------------------------------ analyst questions
+def question_intents(spark, root):
+    from skyvault.operators.intents import question_intents as qi
+    return qi(_wh(spark, root).raw("analyst_questions"))
+
+
+def answer_analyst_questions(spark, root):
+    from skyvault.operators.intents import AT_RISK_LIMIT, answer_questions, question_intents as qi
+    wh = _wh(spark, root)
+    summary = wh.route_summary()
+    c360 = wh.customer_360()
+    health = A.network_health(wh.route_summary_full(), wh.customer_360_full())
+    at_risk = A.at_risk_customers(c360, limit=AT_RISK_LIMIT)
+    diagnosis = A.route_sentiment_diagnosis(summary, A.route_recent_complaints(wh.stg("complaints"), wh.current_flights()),
+                                            A.route_recent_reviews(wh.stg("reviews")))
+    return answer_questions(qi(wh.raw("analyst_questions")), A.budget_recommendation(health), at_risk,
+                            A.at_risk_summary(at_risk), diagnosis, A.route_ranking(summary))

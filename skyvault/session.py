@@ -80,3 +80,27 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     if "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per SparkContext).
+
+    Python UDFs pickle references to package functions, so executors need the
+    package; it is zipped and shipped with ``addPyFile``, as ``--py-files``
+    would on a cluster.
+    """
+    import shutil
+
+    import skyvault
+    sc = spark.sparkContext
+    if id(sc) in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(skyvault.__file__))
+    out_dir = tempfile.mkdtemp(prefix="skyvault-pyfiles-")
+    archive = shutil.make_archive(os.path.join(out_dir, "skyvault"), "zip", root_dir=os.path.dirname(pkg_dir),
+                                  base_dir="skyvault")
+    sc.addPyFile(archive)
+    _SHIPPED.add(id(sc))
