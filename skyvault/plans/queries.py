@@ -498,3 +498,82 @@ def answer_analyst_questions(spark, root):
                                             A.route_recent_reviews(wh.stg("reviews")))
     return answer_questions(qi(wh.raw("analyst_questions")), A.budget_recommendation(health), at_risk,
                             A.at_risk_summary(at_risk), diagnosis, A.route_ranking(summary))
+
+
+# ------------------------------------------------------------------ measures, sketches, export, classifier
+def measures_by_route_month(spark, root):
+    from skyvault.operators.measures import measures
+    wh = _wh(spark, root)
+    ff = wh.fact_flights().withColumn("month", F.trunc("flight_date", "month"))
+    return measures(ff, wh.fact_flight_costs(), wh.fact_bookings(), ["route_id", "month"])
+
+
+def customers_at_risk_count(spark, root):
+    from skyvault.operators.measures import measure_customers_at_risk
+    wh = _wh(spark, root)
+    labels = wh.customer_labels().join(wh.dim_customers().select("customer_id", "loyalty_tier"), "customer_id", "left")
+    return measure_customers_at_risk(labels, ["loyalty_tier"])
+
+
+def export_analysis_json(spark, root):
+    """Route ranking as JSON records, also written as JSON-lines files and read back."""
+    import os
+
+    from skyvault.session import new_run_dir
+    from skyvault.sources.sinks import export_json
+    ranking = A.route_ranking(_wh(spark, root).route_summary())
+    path = os.path.join(new_run_dir(spark, "export"), "route_ranking")
+    export_json(ranking, path)
+    back = spark.read.schema(ranking.schema).json(path)
+    return export_json(back).select("route_id", "record")
+
+
+def _current_bookings_on_flights(wh: Warehouse) -> DataFrame:
+    fl = wh.current_flights().select("flight_id", "route_id")
+    return wh.current_bookings().join(fl, "flight_id", "inner")
+
+
+def approx_distinct_customers_by_route(spark, root):
+    from skyvault.operators.approx import approx_distinct_by
+    b = _current_bookings_on_flights(_wh(spark, root))
+    return approx_distinct_by(b, "route_id", "customer_id", out="distinct_customers")
+
+
+def approx_fare_quantiles_by_route(spark, root):
+    from skyvault.operators.approx import approx_quantiles_by
+    from skyvault.operators.marts import is_active
+    b = _current_bookings_on_flights(_wh(spark, root)).where(is_active())
+    return approx_quantiles_by(b, "route_id", "ticket_price_usd")
+
+
+def review_sentiment_classifier(spark, root):
+    from skyvault.operators.classifier import held_out_split, labelled_reviews, train_and_predict
+    train, test = held_out_split(labelled_reviews(_wh(spark, root).stg("reviews")))
+    return train_and_predict(train, test.dropDuplicates(["review_id"]))
+
+
+# ------------------------------------------------------------------ streams
+def stream_booking_revenue(spark, root):
+    from skyvault.streaming.jobs import booking_revenue
+    return booking_revenue(spark, root).select("flight_id", "seats_sold", "revenue_usd", "no_shows",
+                                               "last_extracted_at")
+
+
+def stream_booking_history(spark, root):
+    from skyvault.streaming.jobs import booking_history
+    return booking_history(spark, root)
+
+
+def stream_flight_sentiment(spark, root):
+    from skyvault.streaming.jobs import flight_sentiment
+    return flight_sentiment(spark, root)
+
+
+def stream_loyalty_totals(spark, root):
+    from skyvault.streaming.jobs import loyalty_totals
+    return loyalty_totals(spark, root)
+
+
+def stream_feedback_vectors(spark, root):
+    from skyvault.streaming.jobs import feedback_vectors
+    return feedback_vectors(spark, root).select("doc_id", "doc_type", "embed_text", "vector")

@@ -89,4 +89,8 @@ def stream_raw(spark: SparkSession, root: str, name: str, max_files_per_trigger:
     reader = spark.readStream.schema(RAW_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_path(root, name))
+    path = source_path(root, name)
+    if os.path.isfile(path):
+        # A single extract file: watch its folder for files of that name.
+        return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
+    return reader.parquet(path)
