@@ -78,9 +78,10 @@ def scd2_history(staged: DataFrame, key: str, check_cols: Sequence[str], loads:
 
     # Newest row per (key, load); a second distinct row with the same time is a conflict.
     w_load = Window.partitionBy(key, "_load_at").orderBy(F.col("_ts").desc_nulls_last())
-    ranked = rows.withColumn("_rn", F.row_number().over(w_load)).withColumn("_next_ts", F.lead("_ts").over(w_load))
+    ranked = (rows.withColumn("_rn", F.row_number().over(w_load)).withColumn("_next_ts", F.lead("_ts").over(w_load))
+              .withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(key, "_load_at"))))
     latest = ranked.where(F.col("_rn") == 1).withColumn(
-        "_conflict", F.when(F.col("_next_ts").eqNullSafe(F.col("_ts")) & F.lead("_rn").over(w_load).isNotNull(),
+        "_conflict", F.when(F.col("_next_ts").eqNullSafe(F.col("_ts")) & (F.col("_n") > 1),
                             F.raise_error(F.concat(F.lit("two different rows in one load for key "),
                                                    F.col(key).cast("string")))))
     # Filtering on the check keeps it in the plan, so a conflict fails the job.
@@ -124,11 +125,11 @@ def as_of_lookup(history: DataFrame, key: str, instants: DataFrame, version_col:
     """
     keys = history.select(key).distinct()
     spine = keys.crossJoin(F.broadcast(instants.select("as_of").distinct()))
-    h = history.select(key, F.col("valid_from").alias("_vf"), F.col("valid_to").alias("_vt"),
+    h = history.select(F.col(key).alias("_hkey"), F.col("valid_from").alias("_vf"), F.col("valid_to").alias("_vt"),
                        F.col(version_col).alias("_vid"))
-    cond = ((spine[key] == h[key]) & (h["_vf"] <= spine["as_of"])
-            & (h["_vt"].isNull() | (h["_vt"] > spine["as_of"])))
-    j = spine.join(h, cond, "left").drop(h[key])
+    cond = ((F.col(key) == F.col("_hkey")) & (F.col("_vf") <= F.col("as_of"))
+            & (F.col("_vt").isNull() | (F.col("_vt") > F.col("as_of"))))
+    j = spine.join(h, cond, "left")
     best = j.groupBy(key, "as_of").agg(F.max(F.struct("_vf", "_vid")).alias("_best"))
     return best.select(key, "as_of", F.coalesce(F.col("_best._vid"), F.lit("GHOST")).alias(version_col))
 

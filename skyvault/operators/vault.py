@@ -131,16 +131,21 @@ def sentiment_score(label: Column) -> Column:
     return expr.otherwise(F.lit(None)).cast("int")
 
 
-def sentiment_signals(stg_reviews: DataFrame, stg_complaints: DataFrame) -> DataFrame:
-    """One signal per staged review or complaint with a flight (repeats kept)."""
+def sentiment_signals(stg_reviews: DataFrame, stg_complaints: DataFrame,
+                      review_extras: tuple[str, ...] = ()) -> DataFrame:
+    """One signal per staged review or complaint with a flight (repeats kept).
+
+    ``review_extras`` are review columns carried along (NULL on complaint signals).
+    """
+    types = {f.name: f.dataType for f in stg_reviews.schema.fields}
     reviews = stg_reviews.where(F.col("flight_id").isNotNull()).select(
         "flight_id", F.lit("review").alias("signal_type"), sentiment_score(F.col("nlp_sentiment")).alias(
             "sentiment_score"), F.col("rating").cast("int").alias("rating"),
-        F.col("complaint_category").alias("category"), F.col("review_date").alias("signal_date"))
+        F.col("complaint_category").alias("category"), F.col("review_date").alias("signal_date"), *review_extras)
     complaints = stg_complaints.where(F.col("flight_id").isNotNull()).select(
         "flight_id", F.lit("complaint").alias("signal_type"), F.lit(-1).cast("int").alias("sentiment_score"),
         F.lit(None).cast("int").alias("rating"), F.col("complaint_type").alias("category"),
-        F.col("complaint_date").alias("signal_date"))
+        F.col("complaint_date").alias("signal_date"), *[F.lit(None).cast(types[c]).alias(c) for c in review_extras])
     both = reviews.unionByName(complaints)
     return both.select(
         hash_diff(F.col("flight_id"), F.col("signal_date").cast("string"), F.col("signal_type"),
