@@ -46,3 +46,16 @@ def flag(cond: Column) -> Column:
 
 def count_if(cond: Column) -> Column:
     return F.sum(F.when(cond, F.lit(1)).otherwise(F.lit(0))).cast("bigint")
+
+
+# Money is summed as exact decimals (values come from text with a few decimals), so totals do not
+# depend on the order rows are added in; the result is a double again.
+MONEY_DECIMAL = "decimal(38,9)"
+
+
+def money_sum(c) -> Column:
+    return F.sum(_col(c).cast(MONEY_DECIMAL)).cast("double")
+
+
+def money_avg(c) -> Column:
+    return F.avg(_col(c).cast(MONEY_DECIMAL)).cast("double")

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyvault.functions.rules import count_if, first_match, ratio, rnd
+from skyvault.functions.rules import count_if, first_match, money_avg, money_sum, ratio, rnd
 
 DEFAULT_RECENCY_ANCHOR = dt.date(2025, 12, 31)
 
@@ -59,16 +59,16 @@ def kpis_revenue(base: DataFrame) -> DataFrame:
 
 def booking_stats_by_customer(fact_bookings: DataFrame) -> DataFrame:
     return fact_bookings.groupBy("customer_id").agg(
-        F.sum("total_revenue_usd").alias("ltv_usd"),
+        money_sum("total_revenue_usd").alias("ltv_usd"),
         F.count(F.lit(1)).alias("total_bookings"),
         F.sum("is_flown").cast("bigint").alias("flown_bookings"),
         F.sum("is_no_show").cast("bigint").alias("no_show_count"),
         F.sum("is_changed").cast("bigint").alias("changed_count"),
         F.sum("has_ancillary").cast("bigint").alias("bookings_with_ancillary"),
-        F.sum("ticket_price_usd").alias("total_ticket_usd"),
-        F.sum("ancillary_revenue_usd").alias("total_ancillary_usd"),
-        F.avg("ticket_price_usd").alias("avg_ticket_usd"),
-        F.avg("ancillary_revenue_usd").alias("avg_ancillary_usd"),
+        money_sum("ticket_price_usd").alias("total_ticket_usd"),
+        money_sum("ancillary_revenue_usd").alias("total_ancillary_usd"),
+        money_avg("ticket_price_usd").alias("avg_ticket_usd"),
+        money_avg("ancillary_revenue_usd").alias("avg_ancillary_usd"),
         F.avg("lead_time_days").alias("avg_lead_time_days"),
         F.min("booking_date").alias("first_booking_date"),
         F.max("booking_date").alias("last_booking_date"))
@@ -127,10 +127,10 @@ def route_aggregates(base: DataFrame) -> DataFrame:
     return base.groupBy("route_id").agg(
         F.count(F.lit(1)).alias("total_flights"),
         F.sum("seat_capacity").cast("bigint").alias("total_seats"),
-        F.sum("total_revenue_usd").alias("total_revenue_usd"),
-        F.sum("total_cost_usd").alias("total_cost_usd"),
-        F.sum("flight_margin_usd").alias("total_margin_usd"),
-        F.sum("ancillary_revenue_usd").alias("total_ancillary_usd"),
+        money_sum("total_revenue_usd").alias("total_revenue_usd"),
+        money_sum("total_cost_usd").alias("total_cost_usd"),
+        money_sum("flight_margin_usd").alias("total_margin_usd"),
+        money_sum("ancillary_revenue_usd").alias("total_ancillary_usd"),
         F.sum("is_delayed").cast("bigint").alias("delayed_flights"),
         F.sum("is_cancelled").cast("bigint").alias("cancelled_flights"),
         F.sum("is_on_time").cast("bigint").alias("on_time_flights"),
@@ -144,7 +144,7 @@ def route_aggregates(base: DataFrame) -> DataFrame:
 
 def kpis_route_full(dim_routes: DataFrame, base: DataFrame) -> DataFrame:
     agg = route_aggregates(base)
-    net = base.agg(F.sum("total_revenue_usd").alias("_net_revenue"), F.sum("seat_capacity").alias("_net_seats"))
+    net = base.agg(money_sum("total_revenue_usd").alias("_net_revenue"), F.sum("seat_capacity").alias("_net_seats"))
     j = dim_routes.join(F.broadcast(agg), "route_id", "left").crossJoin(F.broadcast(net))
     seats = F.col("total_seats")
     return j.select(

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyvault.functions.rules import count_if, first_match, ratio
+from skyvault.functions.rules import count_if, first_match, money_avg, money_sum, ratio
 from skyvault.operators.marts import is_active
 
 
@@ -109,8 +109,8 @@ def purchase_profile(fact_bookings: DataFrame, base_flights: DataFrame, dim_rout
     intl = F.col("_route_type") == "International"
     return b.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("n_bookings"),
-        F.sum("ticket_price_usd").alias("ticket_total"), F.avg("ticket_price_usd").alias("ticket_avg"),
-        F.sum("ancillary_revenue_usd").alias("ancillary_total"), F.avg("ancillary_revenue_usd").alias("ancillary_avg"),
+        money_sum("ticket_price_usd").alias("ticket_total"), money_avg("ticket_price_usd").alias("ticket_avg"),
+        money_sum("ancillary_revenue_usd").alias("ancillary_total"), money_avg("ancillary_revenue_usd").alias("ancillary_avg"),
         F.avg(bags).alias("avg_bags"), count_if(bags == 0).alias("bags_0"), count_if(bags == 1).alias("bags_1"),
         count_if(bags >= 2).alias("bags_2_plus"), count_if(seat == 1).alias("with_seat"),
         count_if(seat == 0).alias("without_seat"), count_if(F.upper(fc) == "ECONOMY").alias("economy"),

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyvault.functions.rules import count_if, first_match, flag, ratio, rnd
+from skyvault.functions.rules import count_if, first_match, flag, money_sum, ratio, rnd
 
 ACTIVE_STATUSES = ("CONFIRMED", "FLOWN")
 
@@ -149,9 +149,9 @@ def booking_aggregates_by_flight(current_bookings: DataFrame) -> DataFrame:
     tick, anc = F.col("ticket_price_usd"), F.col("ancillary_revenue_usd")
     return current_bookings.groupBy("flight_id").agg(
         count_if(act).alias("seats_sold"),
-        F.sum(F.when(act, tick)).alias("ticket_revenue_usd"),
-        F.sum(F.when(act, anc)).alias("ancillary_revenue_usd"),
-        F.sum(F.when(act, tick + anc)).alias("total_revenue_usd"),
+        money_sum(F.when(act, tick)).alias("ticket_revenue_usd"),
+        money_sum(F.when(act, anc)).alias("ancillary_revenue_usd"),
+        money_sum(F.when(act, tick + anc)).alias("total_revenue_usd"),
         count_if(act & (anc > 0)).alias("bookings_with_ancillary"),
         count_if(status_u() == "NO SHOW").alias("no_show_count"))
 

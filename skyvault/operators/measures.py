@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyvault.functions.rules import count_if
+from skyvault.functions.rules import count_if, money_sum
 
 
 def _group(df: DataFrame, by: Sequence[str]):
@@ -46,7 +46,7 @@ def measure_on_time_rate(flights: DataFrame, by: Sequence[str] = ()) -> DataFram
 def booking_measures_by_flight(fact_bookings: DataFrame) -> DataFrame:
     """Per flight: ancillary revenue, bookings and bookings with ancillary (every status)."""
     return fact_bookings.groupBy("flight_id").agg(
-        F.sum("ancillary_revenue_usd").alias("_anc"), F.count(F.lit(1)).alias("_bookings"),
+        money_sum("ancillary_revenue_usd").alias("_anc"), F.count(F.lit(1)).alias("_bookings"),
         count_if(F.col("has_ancillary") == 1).alias("_with_anc"))
 
 
@@ -56,10 +56,10 @@ def measures(flights: DataFrame, costs: DataFrame, fact_bookings: DataFrame, by:
     c = costs.select("flight_id", F.col("total_cost_usd").alias("_cost"))
     j = flights.join(c, "flight_id", "left").join(per_flight, "flight_id", "left")
     agg = _group(j, by).agg(
-        F.sum("total_revenue_usd").alias("total_revenue"), F.sum("_cost").alias("total_cost"),
+        money_sum("total_revenue_usd").alias("total_revenue"), money_sum("_cost").alias("total_cost"),
         F.avg("load_factor").alias("avg_load_factor"),
         (F.sum("is_on_time") / F.count(F.lit(1))).alias("on_time_rate"),
-        F.sum("_anc").alias("ancillary_revenue"), F.sum("_bookings").alias("_b"), F.sum("_with_anc").alias("_wa"))
+        money_sum("_anc").alias("ancillary_revenue"), F.sum("_bookings").alias("_b"), F.sum("_with_anc").alias("_wa"))
     return agg.select(*by, "total_revenue", "total_cost", *margin_columns(), "avg_load_factor", "on_time_rate",
                       "ancillary_revenue", F.when(F.col("_b") > 0, F.col("_wa") / F.col("_b")).alias("attach_rate"))
 

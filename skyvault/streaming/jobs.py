@@ -22,7 +22,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skyvault.functions.rules import count_if
+from skyvault.functions.rules import count_if, money_sum
 from skyvault.operators import staging as S
 from skyvault.operators.feedback import DEFAULT_MODEL, CORPUS_COLUMNS, corpus_full, embed_documents
 from skyvault.operators.marts import is_active, status_u
@@ -52,7 +52,7 @@ def flight_revenue(current: DataFrame) -> DataFrame:
     act = is_active()
     rev = F.col("ticket_price_usd") + F.col("ancillary_revenue_usd")
     return current.groupBy("flight_id").agg(
-        count_if(act).alias("seats_sold"), F.sum(F.when(act, rev)).alias("revenue_usd"),
+        count_if(act).alias("seats_sold"), money_sum(F.when(act, rev)).alias("revenue_usd"),
         count_if(status_u() == "NO SHOW").alias("no_shows"), F.max("extracted_at").alias("last_extracted_at"))
 
 
