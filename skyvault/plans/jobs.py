@@ -103,6 +103,7 @@ class PersistingKeep:
 
     def __init__(self, spark: SparkSession, out_root: str, write_layers: set[str]):
         self.spark, self.out_root, self.write_layers = spark, out_root, write_layers
+        self.written: dict[str, str] = {}
 
     def path(self, layer: str, name: str) -> str:
         return os.path.join(self.out_root, layer, name)
@@ -111,6 +112,7 @@ class PersistingKeep:
         p = self.path(layer, name)
         if layer in self.write_layers and layer not in VIEW_LAYERS:
             df.write.mode("overwrite").parquet(p)
+            self.written[name] = p
             return self.spark.read.parquet(p)
         if layer not in VIEW_LAYERS and _exists(self.spark, os.path.join(p, "_SUCCESS")):
             return self.spark.read.parquet(p)
@@ -142,8 +144,10 @@ def build_warehouse(spark: SparkSession, source_root: str, out_root: str | None
                     df.createOrReplaceTempView(name)
                     counts[name] = df.count()
                 else:
-                    p = keep.path(layer, "pub_" + name)
-                    df.write.mode("overwrite").parquet(p)
+                    p = keep.written.get(name)
+                    if p is None:
+                        p = keep.path(layer, name)
+                        df.write.mode("overwrite").parquet(p)
                     counts[name] = spark.read.parquet(p).count()
             _touch(spark, marker + ".counts", json.dumps(counts))
             _touch(spark, marker, run_ts.isoformat())

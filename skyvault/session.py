@@ -62,18 +62,20 @@ def work_root(spark: SparkSession) -> str:
     A local session without the setting gets a fresh temporary folder (as in
     tests); a cluster session without it is an error.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         if not _is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder for persisted state")
-        root = tempfile.mkdtemp(prefix="skyvault-")
-        spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
+        set_local_checkpoint_dir(spark, tempfile.mkdtemp(prefix="skyvault-"))
+        root = spark.sparkContext.getCheckpointDir()
     return root
 
 
+def set_local_checkpoint_dir(spark: SparkSession, path: str) -> None:
+    """Name a checkpoint folder for a session that has none (local runs and tests)."""
+    spark.sparkContext.setCheckpointDir(path)
+
+
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the work root for one run of a job."""
     root = work_root(spark)

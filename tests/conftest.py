@@ -10,17 +10,16 @@ import tempfile
 
 import pytest
 
-from skyvault.session import get_session
+from skyvault.session import get_session, set_local_checkpoint_dir
 
 
 @pytest.fixture(scope="session")
 def spark():
     s = get_session("local[4]", shuffle_partitions=4, app_name="skyvault-tests")
     s.sparkContext.setLogLevel("ERROR")
-    if not s.conf.get("spark.checkpoint.dir", None):
+    if not (s.conf.get("spark.checkpoint.dir", None) or s.sparkContext.getCheckpointDir()):
         d = tempfile.mkdtemp(prefix="skyvault-tests-")
-        s.conf.set("spark.checkpoint.dir", d)
-        s.sparkContext.setCheckpointDir(d)
+        set_local_checkpoint_dir(s, d)
     yield s
 
 
