@@ -1,4 +1,4 @@
-"""Review sentiment classifier on Spark ML: tokens -> hashed term frequencies -> IDF -> logistic regression.
+"""Review sentiment classifier on Spark ML: word and word-pair tokens -> hashed TF-IDF -> logistic regression.
 
 Training and scoring are distributed Spark ML stages; no review text is
 collected to the driver.
@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IDF, HashingTF, IndexToString, RegexTokenizer, StringIndexer
+from pyspark.ml.feature import IDF, HashingTF, IndexToString, NGram, RegexTokenizer, SQLTransformer, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,14 +30,18 @@ def labelled_reviews(stg_reviews: DataFrame) -> DataFrame:
             .where(F.col("label").isNotNull() & F.col("text").isNotNull()).distinct())
 
 
-def sentiment_pipeline(num_features: int = 1 << 18, reg: float = 0.01) -> Pipeline:
+def sentiment_pipeline(num_features: int = 1 << 16, reg: float = 0.05) -> Pipeline:
+    """Unigrams and bigrams (reviews chain stock phrases, so word pairs carry the tone), hashed TF-IDF,
+    multinomial logistic regression."""
     return Pipeline(stages=[
         StringIndexer(inputCol="label", outputCol="label_idx", handleInvalid="keep"),
-        RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"[^\p{L}\p{N}]+", toLowercase=True),
-        HashingTF(inputCol="tokens", outputCol="tf", numFeatures=num_features, binary=False),
+        RegexTokenizer(inputCol="text", outputCol="unigrams", pattern=r"[^\p{L}\p{N}]+", toLowercase=True),
+        NGram(n=2, inputCol="unigrams", outputCol="bigrams"),
+        SQLTransformer(statement="SELECT *, concat(unigrams, bigrams) AS tokens FROM __THIS__"),
+        HashingTF(inputCol="tokens", outputCol="tf", numFeatures=num_features),
         IDF(inputCol="tf", outputCol="features", minDocFreq=1),
         LogisticRegression(featuresCol="features", labelCol="label_idx", family="multinomial", regParam=reg,
-                           maxIter=100),
+                           maxIter=30),
     ])
 
 
