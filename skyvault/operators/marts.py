@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyvault.functions.rules import count_if, first_match, flag, money_sum, ratio, rnd
+from skyvault.operators.skew import salted_left_join
 
 ACTIVE_STATUSES = ("CONFIRMED", "FLOWN")
 
@@ -211,12 +212,13 @@ def fact_bookings(current_bookings: DataFrame, base_flights: DataFrame, current_
     """One row per current booking on a current flight of a known route, with the customer's profile.
 
     The customer join is on a skewed key (one corporate account holds a
-    large share of bookings); AQE's skew-join splits that partition.
+    large share of bookings), so hot customers are salted across tasks.
     """
     fl = base_flights.select("flight_id", F.to_date("scheduled_departure").alias("_dep_date"), "route_id")
-    cu = current_customers.select(F.col("customer_id").alias("_cid"), "customer_segment", "loyalty_tier")
+    cu = current_customers.select("customer_id", F.col("customer_id").alias("_cid"), "customer_segment",
+                                  "loyalty_tier")
     b = current_bookings.join(fl, "flight_id", "inner")
-    b = b.join(cu, b["customer_id"] == cu["_cid"], "left")
+    b = salted_left_join(b, cu, "customer_id", salt_by="booking_id")
     s = status_u()
     return b.select(
         "booking_id", "flight_id", F.col("_cid").alias("customer_id"), "booking_date", "fare_class", "fare_family",

@@ -164,3 +164,16 @@ def test_quality_checks_find_planted_faults(spark):
                                                             Qy.Check("t", "delay", "expression", "delay >= 0")])
     assert {(r["column_name"], r["check_type"]): r["failures"] for r in rep.collect()} == {
         ("id", "unique"): 2, ("id", "not_null"): 1, ("delay", "expression"): 1}
+
+
+def test_salted_left_join_matches_plain_join(spark):
+    from skyvault.operators.skew import salted_left_join
+    # Made-up bookings: one hot customer with most rows, a few others, a NULL and an unknown customer.
+    rows = [(f"B{i}", "HOT") for i in range(200)] + [("X1", "C1"), ("X2", "C2"), ("X3", None), ("X4", "NOPE")]
+    big = spark.createDataFrame(rows, "booking_id string, customer_id string")
+    small = spark.createDataFrame([("HOT", "Business"), ("C1", "Budget"), ("C2", "Standard")],
+                                  "customer_id string, segment string")
+    got = sorted(map(tuple, salted_left_join(big, small, "customer_id", "booking_id", buckets=8).collect()), key=str)
+    want = sorted(map(tuple, big.join(small, "customer_id", "left").select("customer_id", "booking_id", "segment")
+                      .collect()), key=str)
+    assert len(got) == len(rows) and got == want
