@@ -208,7 +208,8 @@ def fact_flights(base: DataFrame) -> DataFrame:
     return base.select(*FACT_FLIGHTS_COLUMNS)
 
 
-def fact_bookings(current_bookings: DataFrame, base_flights: DataFrame, current_customers: DataFrame) -> DataFrame:
+def fact_bookings(current_bookings: DataFrame, base_flights: DataFrame, current_customers: DataFrame,
+                  hot_from: DataFrame | None = None) -> DataFrame:
     """One row per current booking on a current flight of a known route, with the customer's profile.
 
     The customer join is on a skewed key (one corporate account holds a
@@ -218,7 +219,7 @@ def fact_bookings(current_bookings: DataFrame, base_flights: DataFrame, current_
     cu = current_customers.select("customer_id", F.col("customer_id").alias("_cid"), "customer_segment",
                                   "loyalty_tier")
     b = current_bookings.join(fl, "flight_id", "inner")
-    b = salted_left_join(b, cu, "customer_id", salt_by="booking_id")
+    b = salted_left_join(b, cu, "customer_id", salt_by="booking_id", hot_from=hot_from)
     s = status_u()
     return b.select(
         "booking_id", "flight_id", F.col("_cid").alias("customer_id"), "booking_date", "fare_class", "fare_family",

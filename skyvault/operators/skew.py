@@ -25,9 +25,14 @@ def hot_keys(df: DataFrame, key: str, hot_fraction: float = 0.01) -> DataFrame:
 
 
 def salted_left_join(big: DataFrame, small: DataFrame, key: str, salt_by: str, buckets: int = 32,
-                     hot_fraction: float = 0.01) -> DataFrame:
-    """``big LEFT JOIN small USING (key)`` where ``small`` has at most one row per key."""
-    hot = F.broadcast(hot_keys(big, key, hot_fraction))
+                     hot_fraction: float = 0.01, hot_from: DataFrame | None = None) -> DataFrame:
+    """``big LEFT JOIN small USING (key)`` where ``small`` has at most one row per key.
+
+    ``hot_from`` is a cheaper relation carrying the same key to count hot keys
+    on (say the raw extract's key column instead of a derived table); any key
+    set gives the same result, only the spread of the work changes.
+    """
+    hot = F.broadcast(hot_keys(hot_from if hot_from is not None else big, key, hot_fraction))
     b = big.join(hot, key, "left").withColumn(
         "_salt", F.when(F.col("_hot"), F.pmod(F.xxhash64(F.col(salt_by)), F.lit(buckets))).otherwise(F.lit(0)))
     s = small.join(hot, key, "left").withColumn(
