@@ -24,6 +24,13 @@ def most_frequent(df: DataFrame, key: str, col: str, value_name: str = "top_valu
             .select(key, F.col(col).alias(value_name), count_name))
 
 
+def most_frequent_weighted(counts: DataFrame, key: str, col: str, weight: str, value_name: str) -> DataFrame:
+    """``most_frequent`` over pre-aggregated (key, value, count) rows."""
+    c = counts.groupBy(key, col).agg(F.sum(weight).alias("_w"))
+    w = Window.partitionBy(key).orderBy(F.col("_w").desc(), F.col(col).asc_nulls_last())
+    return c.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).select(key, F.col(col).alias(value_name))
+
+
 def flight_full(base: DataFrame, dim_routes: DataFrame, dim_aircraft: DataFrame, dim_dates: DataFrame) -> DataFrame:
     """Flight fact joined to its route, aircraft and calendar day (all fixed-size dimensions)."""
     r = F.broadcast(dim_routes.select("route_id", "origin_city", "destination_city", "route_type"))
@@ -47,10 +54,13 @@ def flight_full(base: DataFrame, dim_routes: DataFrame, dim_aircraft: DataFrame,
 def customer_360(kpis_customer_full: DataFrame, fact_bookings: DataFrame, base_flights: DataFrame,
                  anchor: dt.date = DEFAULT_RECENCY_ANCHOR) -> DataFrame:
     fb = fact_bookings.where(F.col("customer_id").isNotNull())
-    routes = fb.groupBy("customer_id").agg(F.countDistinct("route_id").alias("distinct_routes"))
-    channel = most_frequent(fb, "customer_id", "booking_channel", "top_channel", "_n1").drop("_n1")
-    fare = most_frequent(fb.withColumn("_fare", F.upper(F.col("fare_class"))), "customer_id", "_fare",
-                         "top_fare_class", "_n2").drop("_n2")
+    # One pass over the bookings at (customer, channel, class, route) grain feeds the distinct-route count
+    # and both most-frequent values; each is then a small aggregation of this pre-aggregate.
+    pre = fb.groupBy("customer_id", "booking_channel", F.upper(F.col("fare_class")).alias("_fare"), "route_id").agg(
+        F.count(F.lit(1)).alias("_n"))
+    routes = pre.groupBy("customer_id").agg(F.countDistinct("route_id").alias("distinct_routes"))
+    channel = most_frequent_weighted(pre, "customer_id", "booking_channel", "_n", "top_channel")
+    fare = most_frequent_weighted(pre, "customer_id", "_fare", "_n", "top_fare_class")
     sent = base_flights.select("flight_id", "avg_sentiment", "avg_rating", "signal_count")
     flown = (fb.where(F.col("is_flown") == 1).select("customer_id", "flight_id").join(sent, "flight_id", "left")
              .groupBy("customer_id").agg(F.avg("avg_sentiment").alias("avg_flown_sentiment"),
