@@ -10,7 +10,8 @@ from __future__ import annotations
 import os
 
 _OPERATORS = os.path.join(os.path.dirname(os.path.dirname(os.path.abspath(__file__))), "operators")
-REFERENCE_QUERIES = ("clean_amount_text", "fact_flights", "most_frequent_value", "question_intents")
+REFERENCE_QUERIES = ("clean_amount_text", "dim_routes", "fact_flights", "fact_flight_costs", "most_frequent_value",
+                     "question_intents")
 
 
 def reference_sql(name: str) -> str:
