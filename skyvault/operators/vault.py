@@ -2,7 +2,7 @@
 
 Hubs and links are projections of staged rows keyed by SHA-256 hash keys;
 satellites are projections of SCD2 history with a hash diff over the checked
-columns. As in the source warehouse, hubs do not deduplicate.
+columns. Hubs keep repeated staged keys; they are not deduplicated.
 """
 
 from __future__ import annotations

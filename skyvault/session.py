@@ -15,7 +15,7 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Default extraction/run instant for jobs whose contracts take a run_ts.
+# Default run instant for jobs that take a run_ts (audit columns, load dates, single-load history).
 DEFAULT_RUN_TS = dt.datetime(2026, 1, 1, 0, 0, 0)
 
 _SESSION_CONF = {
