@@ -6,12 +6,56 @@ text) and ``pages`` (page_id, url, html).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from skyvault.llm.decontamination import benchmark_passages
 from skyvault.llm.near_duplicates import near_duplicate_groups
 from skyvault.llm.shared import read_table
+from skyvault.llm.toxicity import score_toxicity, train
+from skyvault.llm.url_filter import judge_urls
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose sets of three-word shingles are at least 85 % alike."""
     return near_duplicate_groups(read_table(spark, folder, "documents"), shingle_words=3, threshold=85)
+
+
+def _remainder(divisor: int) -> Column:
+    """crc32 of the document's id as text, modulo ``divisor``; 0 for a null id."""
+    return F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(divisor)), F.lit(0))
+
+
+def toxicity_model(docs: DataFrame, folder: str) -> dict[int, float]:
+    """A model learned from the labelled documents of the two folds that aren't held out."""
+    labels = read_table(docs.sparkSession, folder, "labels").groupBy("doc_id").agg(F.max("toxic").alias("label"))
+    return train(docs.select("doc_id", "text").where(_remainder(3) != 1).join(labels, "doc_id"))
+
+
+def toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """How toxic each document is, by a model that never saw the held-out third."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    scored = score_toxicity(docs, toxicity_model(docs, folder))
+    return scored.select("doc_id", (_remainder(3) == 1).alias("held_out"), F.col("toxicity").alias("score"),
+                         (F.col("toxicity") >= 0.7).cast("int").alias("predicted"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents hold passages of benchmark items, and of how many items."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    found = benchmark_passages(docs, read_table(spark, folder, "benchmark"))
+    n_hit = F.aggregate("hit_spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return found.select("doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"))
+
+
+# Which parts of the web to take: the longest rule that fits a URL decides.
+URL_RULES = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"),
+             ("net", "/es/", "block"), ("net", "/fr/", "block")]
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's URL may be used, and by which rule."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return judge_urls(read_table(spark, folder, "pages").select("page_id", "url"), rules).select(
+        "page_id", "host", "path", "rule", "verdict")

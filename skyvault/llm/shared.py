@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from skyvault.session import ship_package, work_root
 
@@ -29,6 +30,26 @@ def map_batches(df: DataFrame, fn: Callable[[pa.RecordBatch], Iterator[pa.Record
     return df.mapInArrow(run, schema)
 
 
+def add_columns(df: DataFrame, fn: Callable[[pa.RecordBatch], dict[str, pa.Array]], added: str) -> DataFrame:
+    """``df`` with the columns that ``fn`` computes for each Arrow batch, one value for each row.
+
+    ``added`` names and types them; columns of ``df`` with the same names are replaced, all others pass through.
+    """
+    ship_package(df.sparkSession)
+    new = StructType.fromDDL(added)
+    names = {f.name.lower() for f in new}
+    old = [i for i, f in enumerate(df.schema) if f.name.lower() not in names]
+
+    def run(batches):
+        for batch in batches:
+            if batch.num_rows:
+                got = fn(batch)
+                yield pa.RecordBatch.from_arrays([batch.column(i) for i in old] + [got[f.name] for f in new],
+                                                 names=[batch.schema.names[i] for i in old] + [f.name for f in new])
+
+    return df.mapInArrow(run, StructType([df.schema[i] for i in old] + list(new)))
+
+
 def new_folder(spark: SparkSession, name: str) -> str:
     """A path of its own under the cluster's shared work folder."""
     return f"{work_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
