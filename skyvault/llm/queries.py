@@ -10,8 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyvault.llm.decontamination import benchmark_passages
+from skyvault.llm.html_text import extract_main_text
 from skyvault.llm.near_duplicates import near_duplicate_groups
 from skyvault.llm.shared import read_table
+from skyvault.llm.subwords import encode_texts, model_bytes, with_decoded
 from skyvault.llm.toxicity import score_toxicity, train
 from skyvault.llm.url_filter import judge_urls
 
@@ -29,7 +31,7 @@ def _remainder(divisor: int) -> Column:
 def toxicity_model(docs: DataFrame, folder: str) -> dict[int, float]:
     """A model learned from the labelled documents of the two folds that aren't held out."""
     labels = read_table(docs.sparkSession, folder, "labels").groupBy("doc_id").agg(F.max("toxic").alias("label"))
-    return train(docs.select("doc_id", "text").where(_remainder(3) != 1).join(labels, "doc_id"))
+    return train(docs, labels.where(_remainder(3) != 1))
 
 
 def toxicity(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,3 +61,17 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
     return judge_urls(read_table(spark, folder, "pages").select("page_id", "url"), rules).select(
         "page_id", "host", "path", "rule", "verdict")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each web page."""
+    pages = extract_main_text(read_table(spark, folder, "pages").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars"))
+
+
+def subword_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """The subword ids of each document, and whether they decode to its text again."""
+    model = model_bytes()
+    tokens = with_decoded(encode_texts(read_table(spark, folder, "documents").select("doc_id", "text"), model), model)
+    return tokens.select("doc_id", F.size("token_ids").alias("n_tokens"), "token_ids",
+                         (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("same_text"))

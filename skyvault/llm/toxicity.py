@@ -92,19 +92,20 @@ def _rows(column: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
     return out
 
 
-def train(labelled: DataFrame, sample_rows: int = 24_000, shard_rows: int = 4_000) -> dict[int, float]:
-    """Learn from ``labelled`` (text, label 0 or 1); rows with a null in either are left out.
+def train(docs: DataFrame, labels: DataFrame, sample_rows: int = 24_000, shard_rows: int = 4_000) -> dict[int, float]:
+    """Learn from the texts of ``docs`` (doc_id, text) and their ``labels`` (doc_id, label 0 or 1).
 
-    At most about ``sample_rows`` rows are read, chosen by a hash of the text, about ``shard_rows`` for each shard. The
+    At most about ``sample_rows`` labels are read, chosen by a hash of the id, about ``shard_rows`` for each shard; the
+    bounded sample of labels travels to the texts, not the texts to the labels. Rows with a null are left out. The
     result maps coordinates to non-zero weights; without any rows it is empty and every score is a half.
     """
-    ship_package(labelled.sparkSession)
-    labelled = labelled.select(F.col("text").cast("string").alias("text"), F.col("label").cast("double").alias("label"))
-    labelled = labelled.where("text is not null and label is not null")
-    rows = labelled.count()
+    ship_package(docs.sparkSession)
+    labels = labels.select("doc_id", F.col("label").cast("double").alias("label")).dropna()
+    rows = labels.count()
     share, shards = min(1.0, sample_rows / max(rows, 1)), max(1, round(min(rows, sample_rows) / shard_rows))
-    draw = F.pmod(F.xxhash64("text", F.lit(5)), F.lit(1_000_000))
-    sample = labelled.where(draw < int(share * 1_000_000)).withColumn("shard", F.pmod(F.xxhash64("text"), F.lit(shards)))
+    drawn = labels.where(F.pmod(F.xxhash64("doc_id", F.lit(5)), F.lit(1_000_000)) < int(share * 1_000_000))
+    sample = (docs.select("doc_id", F.col("text").cast("string").alias("text")).where("text is not null")
+              .join(F.broadcast(drawn), "doc_id").withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(shards))))
 
     def learn(table: pa.Table) -> pa.Table:
         w = Ftrl().fit(_rows(table["text"]), table["label"].to_numpy())
@@ -112,9 +113,8 @@ def train(labelled: DataFrame, sample_rows: int = 24_000, shard_rows: int = 4_00
         return pa.table({"coordinate": at, "weight": w[at]})
 
     learned = sample.groupBy("shard").applyInArrow(learn, "coordinate long, weight double")
-    used = min(shards, max(sample.select("shard").distinct().count(), 1))
     return {r["coordinate"]: r["weight"] for r in
-            learned.groupBy("coordinate").agg((F.sum("weight") / used).alias("weight")).collect()}
+            learned.groupBy("coordinate").agg((F.sum("weight") / shards).alias("weight")).collect()}
 
 
 def score_toxicity(docs: DataFrame, model: dict[int, float]) -> DataFrame:
