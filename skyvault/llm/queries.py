@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from skyvault.llm.decontamination import benchmark_passages
 from skyvault.llm.html_text import extract_main_text
 from skyvault.llm.near_duplicates import near_duplicate_groups
-from skyvault.llm.shared import read_table
+from skyvault.llm.repeated_passages import remove_repeated_passages
+from skyvault.llm.secret_scan import find_secrets, spans_text
+from skyvault.llm.shared import new_folder, read_table
 from skyvault.llm.subwords import encode_texts, model_bytes, with_decoded
 from skyvault.llm.toxicity import score_toxicity, train
 from skyvault.llm.url_filter import judge_urls
@@ -75,3 +77,18 @@ def subword_tokens(spark: SparkSession, folder: str) -> DataFrame:
     tokens = with_decoded(encode_texts(read_table(spark, folder, "documents").select("doc_id", "text"), model), model)
     return tokens.select("doc_id", F.size("token_ids").alias("n_tokens"), "token_ids",
                          (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("same_text"))
+
+
+def without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without passages of 35 words or more that occur again."""
+    kept = remove_repeated_passages(read_table(spark, folder, "documents"), window_words=35)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds passwords, access keys and other secrets; scans into a ledger of its own."""
+    found = find_secrets(read_table(spark, folder, "documents").select("doc_id", "text"), new_folder(spark, "secret-ledger"))
+    base = F.filter("secrets", lambda s: s["kind"].isin("assign", "access", "hex"))
+    number = {f"n_{k}": F.size(F.filter("secrets", lambda s, k=k: s["kind"] == k)).cast("long") for k in ("assign", "access", "hex")}
+    return found.select("doc_id", *[n.alias(c) for c, n in number.items()], F.sha2(spans_text(base), 256).alias("base_sha256"),
+                        spans_text(F.col("secrets")).alias("spans"))
