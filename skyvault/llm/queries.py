@@ -89,6 +89,9 @@ def secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document holds passwords, access keys and other secrets; scans into a ledger of its own."""
     found = find_secrets(read_table(spark, folder, "documents").select("doc_id", "text"), new_folder(spark, "secret-ledger"))
     base = F.filter("secrets", lambda s: s["kind"].isin("assign", "access", "hex"))
-    number = {f"n_{k}": F.size(F.filter("secrets", lambda s, k=k: s["kind"] == k)).cast("long") for k in ("assign", "access", "hex")}
-    return found.select("doc_id", *[n.alias(c) for c, n in number.items()], F.sha2(spans_text(base), 256).alias("base_sha256"),
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", number("assign"), number("access"), number("hex"), F.sha2(spans_text(base), 256).alias("base_sha256"),
                         spans_text(F.col("secrets")).alias("spans"))

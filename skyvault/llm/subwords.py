@@ -13,15 +13,19 @@ from __future__ import annotations
 
 import os
 import re
+from collections import defaultdict
 from collections.abc import Iterable
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from skyvault.llm.shared import add_columns
+from skyvault.llm.textarrays import ranges
 
 MARK = "▁"    # SentencePiece's sign for a space
-BLOCK_CHARS = 8_000_000
+BLOCK_CHARS = 32_000_000
+_NEVER = float("-inf")
 _WORDS = re.compile(f"{MARK}+[^{MARK}]*|[^{MARK}]+")
 
 
@@ -44,64 +48,74 @@ class Pieces:
         self.score = {self.text[i]: m.get_score(i) for i in range(n)
                       if not (m.is_byte(i) or m.is_control(i) or m.is_unknown(i) or m.is_unused(i))}
         self.number = {p: m.piece_to_id(p) for p in self.score}
-        self.longest = max(map(len, self.score), default=1)
+        # Every beginning of a piece, and whether it is a piece itself.
+        self.beginnings = {p[:i]: False for p in self.score for i in range(1, len(p))} | dict.fromkeys(self.score, True)
         scores = [*self.score.values()]
         # Merge priorities are 0, -1, -2 ...; log probabilities aren't whole numbers.
         self.unigram = any(s != int(s) for s in scores) if unigram is None else unigram
         self.unknown_score = min(scores, default=0.0) - 10
-        self.stays: dict[tuple[str, str], bool] = {}
+        # Pairs looked at so far; at most as many as neighbouring pieces of real words.
+        self.stays: defaultdict[str, dict[str, bool]] = defaultdict(dict)
+        value = {i: bytes([b]) for b, i in self.byte.items()} | {self.unknown: " ⁇ ".encode()}
+        value |= dict.fromkeys((m.bos_id(), m.eos_id(), m.pad_id()), b"")
+        shown = [value.get(i, self.text[i].replace(MARK, " ").encode()) for i in range(n)]
+        self.piece_bytes = np.array([len(x) for x in shown])
+        self.piece_starts = np.cumsum(self.piece_bytes) - self.piece_bytes
+        self.all_bytes = np.frombuffer(b"".join(shown), dtype=np.uint8)
 
     def merged(self, text: str) -> list[str]:
         """Pieces of a short text by merging its characters in order of priority."""
         parts = list(text)
-        while True:
-            best, at = None, -1
-            for i in range(len(parts) - 1):
-                s = self.score.get(parts[i] + parts[i + 1])
-                if s is not None and (best is None or s > best):
-                    best, at = s, i
-            if at < 0:
-                return parts
-            parts[at:at + 2] = [parts[at] + parts[at + 1]]
+        score = self.score.get
+        gains = [score(a + b, _NEVER) for a, b in zip(parts, parts[1:])]
+        while gains and (best := max(gains)) > _NEVER:
+            i = gains.index(best)
+            parts[i:i + 2] = [parts[i] + parts[i + 1]]
+            del gains[i]
+            if i:
+                gains[i - 1] = score(parts[i - 1] + parts[i], _NEVER)
+            if i < len(gains):
+                gains[i] = score(parts[i] + parts[i + 1], _NEVER)
+        return parts
 
     def pair_stays(self, left: str, right: str) -> bool:
         """Whether merging leaves ``left`` and ``right`` apart and whole."""
-        got = self.stays.get((left, right))
-        if got is None:
-            if len(self.stays) > 2_000_000:    # a cache; what is dropped is computed again
-                self.stays.clear()
-            got = self.stays[left, right] = self.merged(left + right) == ([left, right] if left else [right])
+        got = self.merged(left + right) == ([left, right] if left else [right])
+        self.stays[left][right] = got
         return got
 
     def encode_words(self, words: Iterable[str]) -> dict[str, list[int]]:
         """The ids of each word."""
         out, before = {}, ""
-        ends: list[str] = [""]       # the piece that ends after each prefix of the current word
-        totals: list[float] = [0.0]  # the best path's score there
-        known, longest, unigram = self.score, self.longest, self.unigram
+        ends: list[str] = [""]           # the piece that ends after each prefix of the current word
+        totals: list[float] = [0.0]      # the best path's score there
+        growing: list[list[int]] = [[]]  # where pieces begin that may still go on there
+        beginnings, pairs, unigram, score = self.beginnings, self.stays, self.unigram, self.score
         for word in sorted(words):
             shared, most = 0, min(len(word), len(before))
             while shared < most and word[shared] == before[shared]:
                 shared += 1
-            del ends[shared + 1:], totals[shared + 1:]
+            del ends[shared + 1:], totals[shared + 1:], growing[shared + 1:]
             for end in range(shared + 1, len(word) + 1):
-                piece, total = word[end - 1], 0.0
-                if unigram:
-                    total = None
-                    for start in range(max(0, end - longest), end):
-                        s = known.get(word[start:end])
-                        if s is None and start == end - 1:
-                            s = self.unknown_score
-                        if s is not None and (total is None or totals[start] + s > total):
-                            piece, total = word[start:end], totals[start] + s
-                else:
-                    for start in range(max(0, end - longest), end):
-                        p = word[start:end]
-                        if p in known and self.pair_stays(ends[start], p):
+                piece, total, alive = None, self.unknown_score + totals[end - 1], []
+                for start in (*growing[-1], end - 1):
+                    p = word[start:end]
+                    whole = beginnings.get(p)
+                    if whole is None:
+                        continue
+                    alive.append(start)
+                    if not whole:
+                        continue
+                    if unigram:
+                        if piece is None and start == end - 1 or totals[start] + score[p] > total:
+                            piece, total = p, totals[start] + score[p]
+                    elif piece is None:
+                        stays = pairs[ends[start]].get(p)
+                        if stays or stays is None and self.pair_stays(ends[start], p):
                             piece = p
-                            break
-                ends.append(piece)
+                ends.append(piece or word[end - 1])
                 totals.append(total)
+                growing.append(alive)
             path, at = [], len(word)
             while at:
                 path.append(ends[at])
@@ -122,33 +136,34 @@ class Pieces:
                 out.append(self.unknown)
         return out
 
-    def encode(self, texts: list[str | None]) -> list[list[int]]:
+    def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text; none for a null or empty one."""
-        out, at = [], 0
+        blocks, at = [], 0
         while at < len(texts):
-            cut, size = [], 0
+            number: dict[str, int] = {}
+            order, edges, size = [], [0], 0
             while at < len(texts) and size < BLOCK_CHARS:
-                marked = self.model.normalize(texts[at]) if texts[at] else ""
-                cut.append(_WORDS.findall(marked.replace(" ", MARK)))
-                size += len(marked)
+                text = texts[at].as_py()
+                words = _WORDS.findall(self.model.normalize(text).replace(" ", MARK)) if text else []
+                order.append(np.fromiter((number.setdefault(w, len(number)) for w in words), np.int64, len(words)))
+                edges.append(edges[-1] + len(words))
+                size += len(text or "")
                 at += 1
-            table = self.encode_words({w for words in cut for w in words})
-            out.extend([i for w in words for i in table[w]] for words in cut)
-        return out
-
-    def decode(self, ids: list[int] | None) -> str:
+            table = self.encode_words(number)
+            ids = [table[w] for w in number]
+            count = np.fromiter(map(len, ids), np.int64, len(ids))
+            flat = np.fromiter((i for x in ids for i in x), np.int32, int(count.sum()))
+            words = np.concatenate(order)
+            ends = np.concatenate([[0], np.cumsum(count[words])])[edges]
+            blocks.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(
+                flat[ranges((np.cumsum(count) - count)[words], count[words])])))
+        return pa.concat_arrays(blocks) if blocks else pa.array([], pa.list_(pa.int32()))
+
+    def decode(self, ids: np.ndarray) -> str:
         """The text of a sequence of ids."""
-        special = {self.model.bos_id(), self.model.eos_id(), self.model.pad_id()}
-        value = {i: b for b, i in self.byte.items()}
-        raw = bytearray()
-        for i in ids or ():
-            if i in value:
-                raw.append(value[i])
-            elif i == self.unknown:
-                raw += " ⁇ ".encode()
-            elif i not in special:
-                raw += self.text[i].encode()
-        text = raw.decode(errors="replace").replace(MARK, " ")
+        count = self.piece_bytes[ids]
+        raw = self.all_bytes[ranges(self.piece_starts[ids], count)].tobytes()
+        text = raw.decode(errors="replace")
         return text[1:] if text.startswith(" ") else text
 
 
@@ -158,7 +173,7 @@ def encode_texts(docs: DataFrame, model: bytes) -> DataFrame:
     A column of that name is replaced; all other columns and repeated rows stay as they are.
     """
     def run(batch: pa.RecordBatch) -> dict[str, pa.Array]:
-        return {"token_ids": pa.array(_pieces(model).encode(batch["text"].to_pylist()), pa.list_(pa.int32()))}
+        return {"token_ids": _pieces(model).encode(batch["text"])}
 
     return add_columns(docs, run, "token_ids array<int>")
 
@@ -169,7 +184,8 @@ def with_decoded(tokens: DataFrame, model: bytes) -> DataFrame:
     A column of that name is replaced; all other columns and repeated rows stay as they are.
     """
     def run(batch: pa.RecordBatch) -> dict[str, pa.Array]:
-        return {"decoded": pa.array(map(_pieces(model).decode, batch["token_ids"].to_pylist()), pa.string())}
+        pieces, ids = _pieces(model), batch["token_ids"]
+        return {"decoded": pa.array((pieces.decode(x.values.to_numpy()) if x.is_valid and len(x) else "" for x in ids), pa.string())}
 
     return add_columns(tokens, run, "decoded string")
 
