@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from skyvault.llm.decontamination import benchmark_passages
 from skyvault.llm.html_text import extract_main_text
+from skyvault.llm.languages import detect_languages
+from skyvault.llm.languages import train as train_languages
 from skyvault.llm.near_duplicates import near_duplicate_groups
 from skyvault.llm.repeated_passages import remove_repeated_passages
 from skyvault.llm.secret_scan import find_secrets, spans_text
@@ -95,3 +97,11 @@ def secrets(spark: SparkSession, folder: str) -> DataFrame:
 
     return found.select("doc_id", number("assign"), number("access"), number("hex"), F.sha2(spans_text(base), 256).alias("base_sha256"),
                         spans_text(F.col("secrets")).alias("spans"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document, by a model that never saw the held-out quarter."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang")
+    found = detect_languages(docs.drop("lang"), train_languages(docs.where(_remainder(4) != 2)))
+    return found.select("doc_id", (_remainder(4) == 2).alias("held_out"), F.col("language").alias("lang_pred"),
+                        F.col("language_share").alias("score"))
