@@ -147,7 +147,8 @@ def main_text(html: str | None, spread: float = 0.5) -> str:
     if not lines:
         return ""
     smoothed = smooth(np.array([free / max(tags, 1) for _, free, tags, _ in lines]))
-    content = np.flatnonzero(smoothed >= spread * smoothed.std())
+    free = np.array([x[1] for x in lines])
+    content = np.flatnonzero((smoothed >= spread * smoothed.std()) & (free > 0))    # links alone don't start a region
     regions = {lines[i][3] for i in content}
     first, last = (content[0], content[-1]) if len(content) else (0, len(lines) - 1)
     return "\n\n".join(text for i, (text, _, _, region) in enumerate(lines) if first <= i <= last or region in regions)

@@ -62,7 +62,10 @@ def test_near_duplicates_match_all_pairs(spark, texts):
 def test_passages_match_python(spark, texts):
     items = [("b", " ".join(texts[6].split()[10:30])), ("a", "One, two!"), ("a", "One, two!"), (None, texts[6][:80]), ("z", None), ("y", "...")]
     docs = spark.createDataFrame([(i, t, "old") for i, t in enumerate(texts)], "doc_id long, text string, items string")
-    split = lambda t: [w.lower() for w in re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))]
+
+    def split(t):
+        return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
+
     windows = {}
     for name, t in items:
         w = split(t)
@@ -113,7 +116,7 @@ def test_subwords_match_the_library(spark, texts):
 def test_best_path_of_a_unigram_model():
     pieces = Pieces(model_bytes(), unigram=True)    # the same pieces with made-up log probabilities
     draw = random.Random(2)
-    pieces.score = {p: -draw.random() * 9 - 1 for p in pieces.score if len(p) < 5}
+    pieces.score = {p: -draw.random() * 9 - 1 for p in pieces.score}
     pieces.unknown_score = -20
     for word, ids in pieces.encode_words(["▁thing", "▁think", "▁the", "thin"]).items():
         cuts = [[word[a:b] for a, b in zip((0, *c), (*c, len(word)), strict=True)] for n in range(len(word)) for c in combinations(range(1, len(word)), n)]
