@@ -95,7 +95,13 @@ def _touch(spark: SparkSession, path: str, text: str = "") -> None:
 
 
 def _read_text(spark: SparkSession, path: str) -> str:
-    return "\n".join(r.value for r in spark.read.text(path).collect())
+    # Markers begin with "_", which Spark's own readers skip.
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    stream = p.getFileSystem(spark._jsc.hadoopConfiguration()).open(p)
+    try:
+        return spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
 
 
 class PersistingKeep:

@@ -106,7 +106,7 @@ class Warehouse:
     def fact_bookings_full(self) -> DataFrame:
         return self._get("marts", "fact_bookings_base", lambda: M.fact_bookings(
             self.current_bookings(), self.flight_base(), self.current_customers(),
-            hot_from=read_raw(self.spark, self.source_root, "bookings", spread=False).select("customer_id")))
+            hot_from=read_raw(self.spark, self.source_root, "bookings").select("customer_id")))
 
     def fact_bookings(self) -> DataFrame:
         return self.fact_bookings_full().select(*M.FACT_BOOKINGS_COLUMNS)

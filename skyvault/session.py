@@ -80,7 +80,7 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the work root for one run of a job."""
     root = work_root(spark)
     path = os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
-    if "://" not in path:
+    if ":/" not in path:
         os.makedirs(path, exist_ok=True)
     return path
 

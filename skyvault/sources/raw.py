@@ -68,21 +68,10 @@ def source_path(root: str, name: str) -> str:
     return os.path.join(root, name)
 
 
-def read_raw(spark: SparkSession, root: str, name: str, spread: bool = True) -> DataFrame:
-    """Read one raw Parquet extract with its explicit schema (columns selected by name).
-
-    An extract stored as fewer splits than the cluster has cores (say one
-    large row group) would be typed and cleaned by a handful of tasks; with
-    ``spread`` such a scan is redistributed round-robin over the default
-    parallelism. Extracts already split that widely are left as they are.
-    """
+def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Read one raw Parquet extract with its explicit schema (columns selected by name)."""
     schema = RAW_SCHEMAS[name]
-    df = spark.read.schema(schema).parquet(source_path(root, name)).select(*[f.name for f in schema.fields])
-    if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores)
-    return df
+    return spark.read.schema(schema).parquet(source_path(root, name)).select(*[f.name for f in schema.fields])
 
 
 def read_seed(spark: SparkSession, path: str, name: str) -> DataFrame:
