@@ -3,10 +3,10 @@
 Every window of ``window_words`` words has an anchor, the short word sequence in it with the smallest hash. Equal windows have
 equal anchors at equal places, so only windows around an anchor that occurs again can be repeats (seeds).
 
-Neighbouring windows share their anchor. Such a run is the anchor extended both ways as far as it stays the smallest; equal
-runs, as whole copies of a text have them by the thousand, are compared once. The windows of different runs are then
-counted one by one, and consecutive repeated windows are a maximal repeated passage. Every step counts or joins by hash, none
-pairs up the documents that share a passage.
+Neighbouring windows share their anchor. Such a run is the anchor extended both ways as far as it stays the smallest. Where an
+anchor's runs are all equal, as in copies and quoted passages, they are repeats as a whole. Only where they differ, at the edges
+of passages, are windows compared one by one, those of equal runs once. Consecutive repeated windows are a maximal repeated
+passage. Every step counts or joins by hash, none pairs up the documents that share a passage.
 """
 
 from __future__ import annotations
@@ -34,51 +34,53 @@ def anchors(words: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.
     return grams[at[first]], first, np.diff(first, append=len(at))
 
 
-def _anchors(window: int):
+def _runs(window: int):
     def run(batch: pa.RecordBatch):
         keys = batch["key"].to_numpy()
         for at, _, buf, offsets in texts(batch["text"]):
             w = find_words(buf, offsets, NOT_SPACE)
-            found = [anchors(w.hash[a:b], window)[0] for a, b in zip(w.first[:-1], w.first[1:], strict=True)]
-            yield pa.record_batch({"anchor": np.concatenate(found).view(np.int64),
-                                   "key": np.repeat(keys[at:at + len(found)], [len(f) for f in found])})
+            parts = []
+            for key, a, b in zip(keys[at:], w.first[:-1], w.first[1:]):
+                anchor, first, count = anchors(w.hash[a:b], window)
+                if len(first):
+                    windows = mix(rolling(w.hash[a:b], window))
+                    windows *= powers(int(count.max()))[np.arange(len(windows)) - np.repeat(first, count)]
+                    whole = mix(np.add.reduceat(windows, first) + count.astype(np.uint64))
+                    parts.append((anchor.view(np.int64), whole.view(np.int64), np.full(len(first), key), first.astype(np.int32), count.astype(np.int32)))
+            if parts:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*parts, strict=True)],
+                                                 names=["anchor", "run", "key", "first", "windows"])
     return run
 
 
-def _runs(window: int):
+def _windows(window: int):
     def run(batch: pa.RecordBatch):
-        keys, seeds = batch["key"].to_numpy(), batch["seeds"]
+        keys, runs = batch["key"].to_numpy(), batch["runs"]
         for at, _, buf, offsets in texts(batch["text"]):
             w = find_words(buf, offsets, NOT_SPACE)
-            for i, (a, b) in enumerate(zip(w.first[:-1], w.first[1:], strict=True)):
-                anchor, first, count = anchors(w.hash[a:b], window)
-                seeded = np.isin(anchor, seeds[at + i].values.to_numpy().view(np.uint64))
-                first, count = first[seeded], count[seeded]
-                if not len(first):
-                    continue
-                begin = np.cumsum(count) - count
-                windows = rolling(w.hash[a:b], window)[ranges(first, count)]
-                place = np.arange(len(windows)) - np.repeat(begin, count)
-                whole = mix(np.add.reduceat(mix(windows) * powers(int(count.max()))[place], begin) + count.astype(np.uint64))
-                yield pa.record_batch({
-                    "run": pa.array(whole.view(np.int64)), "key": pa.array(np.full(len(first), keys[at + i])), "first": pa.array(first),
-                    "windows": pa.ListArray.from_arrays(pa.array(np.append(begin, len(windows)), pa.int32()), pa.array(windows.view(np.int64)))})
+            parts = []
+            for i, (a, b) in enumerate(zip(w.first[:-1], w.first[1:], strict=True), at):
+                first, count, alone = (runs[i].values.field(x).to_numpy(zero_copy_only=False) for x in ("first", "windows", "alone"))
+                places = ranges(first, count)
+                parts.append((rolling(w.hash[a:b], window)[places].view(np.int64), np.full(len(places), keys[i]), places.astype(np.int32), np.repeat(alone, count)))
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*parts, strict=True)],
+                                             names=["window", "key", "first", "alone"])
     return run
 
 
 def _without(window: int):
     def run(batch: pa.RecordBatch):
         number, removed, kept = [], [], []
-        starts = batch["starts"]
+        repeats = batch["repeats"]
         for at, _, buf, offsets in texts(batch["text"]):
             w = find_words(buf, offsets, NOT_SPACE)
             raw = buf.tobytes()
-            for i, (a, b) in enumerate(zip(w.first[:-1], w.first[1:], strict=True)):
+            for i, (a, b) in enumerate(zip(w.first[:-1], w.first[1:], strict=True), at):
                 change = np.zeros(b - a + 1, dtype=np.int64)
-                if starts[at + i].is_valid:
-                    s = np.unique(starts[at + i].values.to_numpy())
-                    change[s] += 1
-                    change[s + window] -= 1
+                if repeats[i].is_valid:
+                    first, count = (repeats[i].values.field(x).to_numpy() for x in ("first", "windows"))
+                    np.add.at(change, first, 1)
+                    np.add.at(change, first + count + (window - 1), -1)
                 free = np.flatnonzero(np.cumsum(change)[:-1] == 0) + a
                 number.append(b - a)
                 removed.append(b - a - len(free))
@@ -97,22 +99,26 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 35) -> DataFra
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     docs = docs.withColumn("key", F.xxhash64("doc_id", "text"))    # the same for repeated rows only
-    found = keep(map_batches(docs.select("key", "text"), _anchors(window_words), "anchor long, key long"), "anchors")
-    again = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select(
-        F.col("anchor").alias("seed"), spread_key("anchor").alias("k"))
-    seeds = (found.withColumn("k", spread_key("anchor")).join(again, "k").where("anchor = seed")
-             .groupBy("key").agg(F.collect_set("seed").alias("seeds")))
-    runs = keep(map_batches(docs.select("key", "text").join(seeds, "key"), _runs(window_words),
-                            "run long, key long, first long, windows array<long>"), "runs")
-
-    different = runs.groupBy("run").agg(F.count("*").alias("n"), F.any_value("windows").alias("windows"))
-    windows = different.select("run", "n", F.posexplode("windows").alias("place", "window"))
-    repeated = windows.groupBy("window").agg(F.sum("n").alias("n")).where("n > 1").select(
-        F.col("window").alias("w"), spread_key("window").alias("k"))
-    places = (windows.select("run", "place", "window", spread_key("window").alias("k")).join(repeated, "k").where("window = w")
-              .groupBy("run").agg(F.collect_list("place").alias("places")).select(F.col("run").alias("r"), "places", spread_key("run").alias("k")))
-    starts = (runs.select("run", "key", "first", spread_key("run").alias("k")).join(places, "k").where("run = r")
-              .select("key", F.transform("places", lambda p: F.col("first") + p).alias("starts"))
-              .groupBy("key").agg(F.flatten(F.collect_list("starts")).alias("starts")))
-    return map_batches(docs.join(starts, "key", "left").select("doc_id", "text", "starts"), _without(window_words),
+    found = keep(map_batches(docs.select("key", "text"), _runs(window_words),
+                             "anchor long, run long, key long, first int, windows int"), "runs")
+    again = found.groupBy("anchor").agg(F.count("*").alias("n"), F.min("run").alias("least"), F.max("run").alias("most")).where("n > 1")
+    again = again.select(spread_key("anchor").alias("k"), (F.col("least") != F.col("most")).alias("varied"))
+    seeds = keep(found.join(again, spread_key("anchor") == F.col("k")).select("run", "key", "first", "windows", "varied"), "seeds")
+
+    # Runs that differ from others around their anchor; each is looked at in one of the texts that hold it.
+    different = seeds.where("varied").groupBy("run").agg(
+        F.count("*").alias("n"), F.min("key").alias("key"), F.min_by("first", "key").alias("first"), F.min("windows").alias("windows"))
+    wanted = different.groupBy("key").agg(F.collect_list(F.struct("first", "windows", (F.col("n") == 1).alias("alone"))).alias("runs"))
+    windows = keep(map_batches(docs.select("key", "text").join(wanted, "key"), _windows(window_words),
+                               "window long, key long, first int, alone boolean"), "windows")
+
+    repeated_runs = different.where("n > 1").select(spread_key("run").alias("k"))
+    repeated_windows = windows.groupBy("window").agg(F.count("*").alias("n")).where("n > 1").select(spread_key("window").alias("k"))
+    place = ["key", "first", "windows"]
+    repeats = (seeds.where("not varied").select(place)
+               .unionByName(seeds.where("varied").join(repeated_runs, spread_key("run") == F.col("k"), "left_semi").select(place))
+               .unionByName(windows.where("alone").join(repeated_windows, spread_key("window") == F.col("k"), "left_semi")
+                            .withColumn("windows", F.lit(1)).select(place)))
+    repeats = keep(repeats.groupBy("key").agg(F.collect_set(F.struct("first", "windows")).alias("repeats")), "repeats")
+    return map_batches(docs.join(repeats, "key", "left").select("doc_id", "text", "repeats"), _without(window_words),
                        "doc_id long, n_words long, n_removed long, kept_text string")

@@ -12,6 +12,8 @@ from pyspark.sql.types import StructType
 
 from skyvault.session import ship_package, work_root
 
+_DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``<folder>/<name>.parquet``, a file or a folder of files, on any store that Spark reads."""
@@ -59,11 +61,16 @@ def keep(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once to the shared work folder and read it back.
 
     Later steps start from the files: a lost executor costs no more than its own tasks, and a table that is used
-    twice is computed once.
+    twice is computed once. Spark drops the write's shuffle files when it is done, so disks hold one step's at a time.
     """
-    path = new_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path, before = new_folder(spark, name), spark.conf.get(_DROP_SHUFFLES, "false")
+    spark.conf.set(_DROP_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_DROP_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def spread_key(*cols: str) -> Column:
