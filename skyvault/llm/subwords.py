@@ -24,7 +24,7 @@ from skyvault.llm.shared import add_columns
 from skyvault.llm.textarrays import ranges
 
 MARK = "▁"    # SentencePiece's sign for a space
-BLOCK_CHARS = 10_000_000
+BLOCK_CHARS = 4_000_000
 _NEVER = float("-inf")
 _WORDS = re.compile(f"{MARK}+[^{MARK}]*|[^{MARK}]+")
 
