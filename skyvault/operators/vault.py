@@ -65,9 +65,9 @@ def lnk_flight_route(stg_flights: DataFrame, run_ts: dt.datetime) -> DataFrame:
 
 
 def lnk_flight_review(stg_reviews: DataFrame, run_ts: dt.datetime) -> DataFrame:
-    return stg_reviews.where(F.col("review_id").isNotNull() & F.col("flight_id").isNotNull()).select(
+    return stg_reviews.where(F.col("review_id").isNotNull() & F.col("flight_id").isNotNull() & F.col("customer_id").isNotNull()).select(
         hash_link("review_id", "flight_id", "customer_id").alias("lnk_flight_review_hk"),
-        hash_key("review_id").alias("review_hk"), hash_key("review_id").alias("review_bk"),
+        hash_key("review_id").alias("review_bk"),
         hash_key("flight_id").alias("flight_hk"), hash_key("customer_id").alias("customer_hk"),
         _load_date(run_ts), F.col("_source").alias("record_source"))
 
@@ -75,7 +75,7 @@ def lnk_flight_review(stg_reviews: DataFrame, run_ts: dt.datetime) -> DataFrame:
 def lnk_loyalty_event(stg_loyalty: DataFrame, run_ts: dt.datetime) -> DataFrame:
     return stg_loyalty.where(F.col("activity_id").isNotNull() & F.col("customer_id").isNotNull()).select(
         hash_link("activity_id", "customer_id").alias("lnk_loyalty_event_hk"),
-        hash_key("activity_id").alias("activity_hk"), hash_key("activity_id").alias("activity_bk"),
+        hash_key("activity_id").alias("activity_bk"),
         hash_key("customer_id").alias("customer_hk"), _load_date(run_ts), F.col("_source").alias("record_source"))
 
 

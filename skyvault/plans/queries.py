@@ -216,6 +216,24 @@ def flight_incident_link(spark, root):
     return lnk_flight_incident(wh.stg("support_tickets"), wh.stg("complaints"), wh.run_ts)
 
 
+def lnk_flight_route(spark, root):
+    from skyvault.operators import vault as V
+    wh = _wh(spark, root)
+    return V.lnk_flight_route(wh.stg("flights"), wh.run_ts)
+
+
+def lnk_flight_review(spark, root):
+    from skyvault.operators import vault as V
+    wh = _wh(spark, root)
+    return V.lnk_flight_review(wh.stg("reviews"), wh.run_ts)
+
+
+def lnk_loyalty_event(spark, root):
+    from skyvault.operators import vault as V
+    wh = _wh(spark, root)
+    return V.lnk_loyalty_event(wh.stg("loyalty_activity"), wh.run_ts)
+
+
 def flight_sentiment_signals(spark, root):
     return _wh(spark, root).sentiment_signals()
 
@@ -233,6 +251,30 @@ scd2_bookings = _history_query("bookings", "scd2_bookings")
 scd2_flight_operations = _history_query("flights", "scd2_flight_operations")
 
 
+def _satellite(spark, root, source: str, parent: str, name: str, attrs: list[str]) -> DataFrame:
+    from skyvault.operators.vault import satellite
+    from skyvault.plans.warehouse import SNAPSHOT_SPECS
+    key, checked, _ = SNAPSHOT_SPECS[source]
+    return satellite(_wh(spark, root).history(source), parent, key, name, checked, attrs)
+
+
+def sat_customer_profile(spark, root):
+    return _satellite(spark, root, "customers", "customer", "sat_customer_profile", [
+        "first_name", "last_name", "gender", "birth_date", "country", "city", "customer_segment", "loyalty_tier",
+        "signup_date", "preferred_channel"])
+
+
+def sat_flight_operations(spark, root):
+    return _satellite(spark, root, "flights", "flight", "sat_flight_operations", [
+        "flight_number", "route_id", "aircraft_type", "flight_date", "scheduled_departure", "actual_departure",
+        "scheduled_arrival", "actual_arrival", "flight_status", "delay_min", "seat_capacity"])
+
+
+def sat_flight_costs(spark, root):
+    return _satellite(spark, root, "flight_costs", "flight", "sat_flight_costs", [
+        "fuel_cost_usd", "crew_cost_usd", "airport_handling_usd", "maintenance_usd", "total_cost_usd", "cost_per_seat_usd"])
+
+
 def sat_booking_details(spark, root):
     from skyvault.operators.vault import sat_booking_details as sat
     return sat(_wh(spark, root).history("bookings"))
