@@ -34,20 +34,30 @@ def _sample(word: Column, log_weight: Column, i: int) -> Column:
     beta = _uniform(c, True)
     t = F.floor(log_weight / r + beta)
     value = log_c - r * (t - beta) - r
-    scaled = ((F.greatest(F.least(value, F.lit(60.0)), F.lit(-60.0)) + 64) * F.lit(float(2**34))).cast("long")
+    scaled = ((value + 64) * F.lit(float(2**34))).cast("long")  # values lie between -100 and 4, so 22 bits are left
     return F.shiftleft(scaled, 22).bitwiseOR(F.xxhash64(word, t).bitwiseAND(F.lit(2**22 - 1)))
 
 
-def sample_words(texts: DataFrame, keys: list[str], samples: int = SAMPLES) -> DataFrame:
-    """``keys`` and samples (array<long>) of each group of ``texts`` (with text); texts without words are left out.
+def sample_versions(texts: DataFrame, keys: list[str], versions: list[str], samples: int = SAMPLES) -> DataFrame:
+    """``keys`` and, in place of each text column of ``versions``, its samples (array<long>); null for a text without words.
 
-    If the rows are dealt out by one of the keys already, nothing is shuffled.
+    A word's draws depend on its weight only at the end, so versions of a text that share words share most of the work. Rows
+    with equal keys count as one text; keys whose texts all lack words are left out. If the rows are dealt out by one of the
+    keys already, nothing is shuffled.
     """
-    words = texts.select(*keys, F.explode(F.split(F.lower("text"), r"[\x20\x09-\x0D]+")).alias("word")).where("word <> ''")
-    weighed = words.select(*keys, F.xxhash64("word").alias("word"), F.length("word").alias("n")).groupBy(*keys, "word").agg(
-        F.log(F.sum("n").cast("double")).alias("log_weight"))
-    least = weighed.groupBy(*keys).agg(*[F.min(_sample(F.col("word"), F.col("log_weight"), i)).alias(f"s{i}") for i in range(samples)])
-    return least.select(*keys, F.array(*[f"s{i}" for i in range(samples)]).alias("samples"))
+    each = texts.select(*keys, F.posexplode(F.array(*versions)).alias("version", "text"))
+    words = each.select(*keys, "version", F.explode(F.split(F.lower("text"), r"[\x20\x09-\x0D]+")).alias("word")).where("word <> ''")
+    weighed = words.select(*keys, "version", F.xxhash64("word").alias("word"), F.length("word").alias("n")).groupBy(*keys, "word").agg(
+        *[F.log(F.sum(F.when(F.col("version") == v, F.col("n"))).cast("double")).alias(f"log_weight_{v}") for v in range(len(versions))])
+    least = weighed.groupBy(*keys).agg(*[F.min(_sample(F.col("word"), F.col(f"log_weight_{v}"), i)).alias(f"s{v}_{i}")
+                                         for i in range(samples) for v in range(len(versions))])
+    return least.select(*keys, *[F.when(F.col(f"s{v}_0").isNotNull(), F.array(*[f"s{v}_{i}" for i in range(samples)])).alias(name)
+                                 for v, name in enumerate(versions)])
+
+
+def sample_words(texts: DataFrame, keys: list[str], samples: int = SAMPLES) -> DataFrame:
+    """``keys`` and samples (array<long>) of each group of ``texts`` (with text); texts without words are left out."""
+    return sample_versions(texts, keys, ["text"], samples).withColumnRenamed("text", "samples")
 
 
 def fingerprint(samples: Column) -> Column:
