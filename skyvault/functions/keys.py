@@ -39,6 +39,11 @@ def money_text(c) -> Column:
     return _col(c).cast("decimal(38,2)").cast("string")
 
 
+def exact_text(c) -> Column:
+    """A number's shortest exact text without exponent and with at least one decimal (5.26, -13.0)."""
+    return F.regexp_replace(_col(c).cast("decimal(38,18)").cast("string"), r"(\.\d+?)0*$", "$1")
+
+
 def attr_text(c, dtype: T.DataType | None = None) -> Column:
     """Text of an attribute for fingerprints: doubles with two decimals, others plain."""
     c = _col(c)

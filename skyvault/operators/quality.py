@@ -138,6 +138,23 @@ def staging_checks() -> list[Check]:
     return checks
 
 
+def vault_checks() -> list[Check]:
+    """The declared checks on hubs, links, satellites, point-in-time tables and bridges."""
+    keys = {"hub_airports": ["airport_hk"], "hub_routes": ["route_hk"], "hub_flight": ["flight_hk", "flight_bk"],
+            "hub_booking": ["booking_hk"], "hub_customer": ["customer_hk", "customer_bk"]}
+    keys |= {t: [f"{t}_hk"] for t in ("lnk_booking", "lnk_flight_route", "lnk_flight_review", "lnk_loyalty_event", "lnk_flight_incident")}
+    filled = {"sat_airport_details": ["airport_hk"], "sat_route_details": ["route_hk"], "sat_flight_operations": ["flight_hk"],
+              "sat_flight_costs": ["flight_hk", "total_cost_usd"], "sat_booking_details": ["booking_hk"],
+              "sat_customer_profile": ["customer_hk"], "sat_customer_loyalty": ["customer_hk"], "sat_flight_sentiment": ["flight_hk"],
+              "pit_flight": ["flight_hk", "snapshot_date"], "pit_customer": ["customer_hk", "snapshot_date"],
+              "pit_route": ["route_hk", "snapshot_date"], "bridge_customer_flight": ["customer_hk"], "bridge_flight_booking": ["flight_hk"]}
+    return ([Check(t, c, kind) for t, cols in keys.items() for c in cols for kind in ("unique", "not_null")]
+            + [Check(t, c, "not_null") for t, cols in filled.items() for c in cols]
+            + [Check("bridge_flight_booking", "lnk_booking_hk", "not_null", "booking_hk is not null"),
+               Check("sat_flight_operations", "is_current", "accepted_values", [0, 1]),
+               Check("sat_flight_sentiment", "sentiment_score", "accepted_values", [-1, 0, 1])])
+
+
 ROUTE_TYPES = ["Domestic", "Regional", "International"]
 
 

@@ -38,6 +38,7 @@ STAGED_NAMES = {
     "airports": "stg_airports", "routes": "stg_routes", "customers": "stg_customers", "flights": "stg_flights",
     "flight_costs": "stg_flight_costs", "bookings": "stg_bookings", "loyalty_activity": "stg_loyalty_activity",
     "reviews": "stg_reviews", "complaints": "stg_complaint_logs", "support_tickets": "stg_support_tickets",
+    "loyalty_extracts": "stg_loyalty_extracts",
 }
 
 
@@ -126,6 +127,7 @@ def stg_flight_costs(raw: DataFrame, run_ts: dt.datetime) -> DataFrame:
 
 
 def stg_loyalty_activity(raw: DataFrame, run_ts: dt.datetime) -> DataFrame:
+    """Staged loyalty events; an extraction time is carried along where the source has one."""
     return raw.where(F.col("loyalty_id").isNotNull()).select(
         F.col("loyalty_id").alias("activity_id"),
         "customer_id",
@@ -135,6 +137,7 @@ def stg_loyalty_activity(raw: DataFrame, run_ts: dt.datetime) -> DataFrame:
         strict_int("points_earned").alias("points_earned"),
         strict_int("points_redeemed").alias("points_redeemed"),
         strict_int("balance_after").alias("balance_after"),
+        *[c for c in raw.columns if c == "extracted_at"],
         *_audit(run_ts, SOURCE_PART1))
 
 
@@ -177,6 +180,7 @@ STAGERS = {
     "airports": stg_airports, "routes": stg_routes, "customers": stg_customers, "flights": stg_flights,
     "flight_costs": stg_flight_costs, "bookings": stg_bookings, "loyalty_activity": stg_loyalty_activity,
     "reviews": stg_reviews, "complaints": stg_complaint_logs, "support_tickets": stg_support_tickets,
+    "loyalty_extracts": stg_loyalty_activity,
 }
 
 

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyvault.functions.keys import hash_diff, hash_diff_of, hash_key, hash_link, norm
+from skyvault.functions.keys import exact_text, hash_diff, hash_diff_of, hash_key, hash_link, norm
 from skyvault.sources.sinks import incremental_append
 
 # Hub specs: hub name -> (staged source, business key column).
@@ -119,6 +119,28 @@ def sat_booking_details(history: DataFrame) -> DataFrame:
     return satellite(history, "booking", "booking_id", "sat_booking_details", BOOKING_CHECK, BOOKING_CHECK)
 
 
+def sat_customer_loyalty(history: DataFrame) -> DataFrame:
+    """Loyalty events under their customer; a customer has as many current rows as events."""
+    return satellite(history, "customer", "customer_id", "sat_customer_loyalty",
+                     ["activity_id", "points_earned", "points_redeemed", "balance_after", "loyalty_tier"],
+                     ["activity_id", "activity_date", "event_type", "loyalty_tier", "points_earned", "points_redeemed", "balance_after"])
+
+
+def sat_route_details(history: DataFrame) -> DataFrame:
+    """Route attributes and a label such as ABJ-DKR, which is missing if either airport is."""
+    ends = ["origin_airport_code", "destination_airport_code"]
+    label = F.concat(F.col(ends[0]), F.lit("-"), F.col(ends[1])).alias("route_label")
+    rest = ["route_type", "distance_km", "block_time_min"]
+    return satellite(history, "route", "route_id", "sat_route_details", ends + rest, [*ends, label, *rest])
+
+
+def sat_airport_details(history: DataFrame) -> DataFrame:
+    """Airport attributes; coordinates enter the hash diff exactly, not as money."""
+    attrs = ["airport_name", "city", "country", "timezone", "latitude", "longitude"]
+    exact = history.withColumns({f"{c}_text": exact_text(c) for c in ("latitude", "longitude")})
+    return satellite(exact, "airport", "airport_code", "sat_airport_details", [*attrs[:4], "latitude_text", "longitude_text"], attrs)
+
+
 # Sentiment labels (upper-cased) and their scores; composed Unicode É only.
 SENTIMENT_SCORES = {"POSITIF": 1, "NEUTRE": 0, "NÉGATIF": -1, "NEGATIF": -1}
 
@@ -164,6 +186,7 @@ def flight_sentiment_signals(stg_reviews: DataFrame, stg_complaints: DataFrame,
 
 __all__ = [
     "HUB_KEYS", "hub", "vault_hubs", "business_hash_keys", "lnk_booking", "lnk_flight_route", "lnk_flight_review",
-    "lnk_loyalty_event", "lnk_flight_incident", "satellite", "sat_booking_details", "sentiment_signals",
+    "lnk_loyalty_event", "lnk_flight_incident", "satellite", "sat_booking_details",
+    "sat_customer_loyalty", "sat_route_details", "sat_airport_details", "sentiment_signals",
     "flight_sentiment_signals", "norm",
 ]

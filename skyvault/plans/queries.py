@@ -251,6 +251,9 @@ scd2_bookings = _history_query("bookings", "scd2_bookings")
 scd2_flight_operations = _history_query("flights", "scd2_flight_operations")
 
 
+scd2_loyalty_activity = _history_query("loyalty_extracts", "scd2_loyalty_activity")
+
+
 def _satellite(spark, root, source: str, parent: str, name: str, attrs: list[str]) -> DataFrame:
     from skyvault.operators.vault import satellite
     from skyvault.plans.warehouse import SNAPSHOT_SPECS
@@ -280,6 +283,21 @@ def sat_booking_details(spark, root):
     return sat(_wh(spark, root).history("bookings"))
 
 
+def sat_customer_loyalty(spark, root):
+    from skyvault.operators.vault import sat_customer_loyalty as sat
+    return sat(_wh(spark, root).history("loyalty_activity"))
+
+
+def sat_route_details(spark, root):
+    from skyvault.operators.vault import sat_route_details as sat
+    return sat(_wh(spark, root).history("routes"))
+
+
+def sat_airport_details(spark, root):
+    from skyvault.operators.vault import sat_airport_details as sat
+    return sat(_wh(spark, root).history("airports"))
+
+
 def as_of_version_lookup(spark, root):
     from skyvault.operators.history import as_of_lookup
     from skyvault.plans.warehouse import default_loads
@@ -430,6 +448,26 @@ def run_quality_report(spark, root):
     return quality_for_layer(_wh(spark, root), "staging")
 
 
+def run_vault_quality_report(spark, root):
+    """Failures of each declared check on the vault, its point-in-time tables and bridges."""
+    from skyvault.operators import vault as V
+    from skyvault.operators.quality import quality_report, vault_checks
+    wh = _wh(spark, root)
+    names = {"airport": "hub_airports", "route": "hub_routes"}
+    tables = {names.get(h, f"hub_{h}"): V.hub(wh.stg(source), h, key, wh.run_ts) for h, (source, key) in V.HUB_KEYS.items()}
+    tables |= {
+        "lnk_booking": link_hash_keys(spark, root), "lnk_flight_route": lnk_flight_route(spark, root),
+        "lnk_flight_review": lnk_flight_review(spark, root), "lnk_loyalty_event": lnk_loyalty_event(spark, root),
+        "lnk_flight_incident": flight_incident_link(spark, root).withColumnRenamed("lnk_incident_hk", "lnk_flight_incident_hk"),
+        "sat_airport_details": sat_airport_details(spark, root), "sat_route_details": sat_route_details(spark, root),
+        "sat_flight_operations": sat_flight_operations(spark, root), "sat_flight_costs": sat_flight_costs(spark, root),
+        "sat_booking_details": sat_booking_details(spark, root), "sat_customer_profile": sat_customer_profile(spark, root),
+        "sat_customer_loyalty": sat_customer_loyalty(spark, root), "sat_flight_sentiment": flight_sentiment_signals(spark, root),
+        "pit_flight": pit_flight(spark, root), "pit_customer": pit_customer(spark, root), "pit_route": pit_route(spark, root),
+        "bridge_customer_flight": bridge_customer_flight(spark, root), "bridge_flight_booking": bridge_flight_booking(spark, root)}
+    return quality_report(spark, tables, vault_checks())
+
+
 # ------------------------------------------------------------------ build jobs
 def build_warehouse(spark, root):
     from skyvault.plans.jobs import build_warehouse as job

@@ -180,7 +180,7 @@ class Warehouse:
     # ------------------------------------------------------------ history
     def history(self, source: str, loads: list[dt.datetime] | None = None) -> DataFrame:
         """SCD2 history of a snapshot source after its default (or given) loads."""
-        key, check, sched = SNAPSHOT_SPECS[source]
+        key, check, sched = HISTORY_SPECS[source]
         ts_col = None if sched == "run" else "extracted_at"
         loads = loads or default_loads(source, self.run_ts)
         return self._get("history", f"snap_{source}", lambda: H.scd2_history(
@@ -205,10 +205,15 @@ SNAPSHOT_SPECS = {
     "loyalty_activity": ("activity_id", ["points_earned", "points_redeemed", "balance_after", "loyalty_tier"], "run"),
 }
 
+# Sources with a history of their own beside the snapshots.
+HISTORY_SPECS = SNAPSHOT_SPECS | {
+    "loyalty_extracts": (*SNAPSHOT_SPECS["loyalty_activity"][:2], "monthly:2024-02-01:2026-11-01"),
+}
+
 
 def default_loads(source: str, run_ts: dt.datetime) -> list[dt.datetime]:
     """The default load instants of a snapshot source."""
-    sched = SNAPSHOT_SPECS[source][2]
+    sched = HISTORY_SPECS[source][2]
     if sched == "run":
         return [run_ts]
     kind, first, last = sched.split(":")

@@ -56,6 +56,9 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
                                        T.StructField("question_text", T.StringType(), True)]),
 }
 
+# The same events as successive extracts deliver them, corrections included.
+RAW_SCHEMAS["loyalty_extracts"] = T.StructType(RAW_SCHEMAS["loyalty_activity"].fields + [T.StructField("extracted_at", _TS, True)])
+
 SOURCE_TABLES = ("airports", "routes", "customers", "flights", "flight_costs", "bookings", "loyalty_activity",
                  "reviews", "complaints", "support_tickets")
 

@@ -24,3 +24,26 @@ def test_satellite_marks_the_current_version(spark):
     got = V.satellite(history, "customer", "customer_id", "sat", ["name", "tier"], ["tier"]).collect()
     assert [(r.customer_hk, r.hash_diff, r.sat_hk, r.tier, r.is_current) for r in got] == [
         (sha("C1"), sha("Ann"), "v1", None, 0), (sha("C1"), sha("AnnGold"), "v2", "Gold", 1)]
+
+
+def test_airport_coordinates_are_hashed_exactly(spark):
+    rows = [("abj", "A", None, "CI", None, 5.26, -13.0), ("X", "B", "b", None, "t", 0.0005, None)]
+    table = spark.createDataFrame(rows, "airport_code string, airport_name string, city string, country string, timezone string, latitude double, longitude double")
+    history = table.selectExpr("*", "'v' version_id", "1 valid_from", "cast(null as int) valid_to", "'x' _source")
+    got = {r.airport_hk: r for r in V.sat_airport_details(history).collect()}
+    assert got[sha("ABJ")].hash_diff == sha("ACI5.26-13.0") and got[sha("X")].hash_diff == sha("Bbt0.0005")
+    assert got[sha("ABJ")].latitude == 5.26
+
+
+def test_loyalty_history_follows_corrections(spark, small):
+    """Versions of an event follow one another without gaps, exactly one is open, and neighbours differ."""
+    from skyvault.plans.queries import scd2_loyalty_activity
+    events = {}
+    for r in scd2_loyalty_activity(spark, small).collect():
+        events.setdefault(r.activity_id, []).append(r)
+    assert any(len(v) > 1 for v in events.values())
+    for versions in events.values():
+        versions.sort(key=lambda r: r.valid_from)
+        assert [r.valid_to for r in versions] == [r.valid_from for r in versions[1:]] + [None]
+        values = [(r.points_earned, r.points_redeemed, r.balance_after, r.loyalty_tier) for r in versions]
+        assert all(a != b for a, b in zip(values, values[1:]))
