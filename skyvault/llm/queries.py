@@ -17,7 +17,7 @@ from skyvault.llm.near_duplicates import near_duplicate_groups
 from skyvault.llm.repeated_passages import remove_repeated_passages
 from skyvault.llm.secret_scan import find_secrets, spans_text
 from skyvault.llm.shared import new_folder, read_table
-from skyvault.llm.subwords import encode_texts, model_bytes, with_decoded
+from skyvault.llm.subwords import encode_and_decode, model_bytes
 from skyvault.llm.toxicity import score_toxicity, train
 from skyvault.llm.url_filter import judge_urls
 
@@ -75,8 +75,7 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 def subword_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """The subword ids of each document, and whether they decode to its text again."""
-    model = model_bytes()
-    tokens = with_decoded(encode_texts(read_table(spark, folder, "documents").select("doc_id", "text"), model), model)
+    tokens = encode_and_decode(read_table(spark, folder, "documents").select("doc_id", "text"), model_bytes())
     return tokens.select("doc_id", F.size("token_ids").alias("n_tokens"), "token_ids",
                          (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("same_text"))
 

@@ -166,6 +166,10 @@ class Pieces:
         text = raw.decode(errors="replace")
         return text[1:] if text.startswith(" ") else text
 
+    def decode_all(self, ids: pa.ListArray) -> pa.StringArray:
+        """The text of each sequence; a null or empty one stands for no text."""
+        return pa.array((self.decode(x.values.to_numpy()) if x.is_valid and len(x) else "" for x in ids), pa.string())
+
 
 def encode_texts(docs: DataFrame, model: bytes) -> DataFrame:
     """``docs`` with token_ids, the pieces of each whole text; a null or empty text has none.
@@ -184,12 +188,21 @@ def with_decoded(tokens: DataFrame, model: bytes) -> DataFrame:
     A column of that name is replaced; all other columns and repeated rows stay as they are.
     """
     def run(batch: pa.RecordBatch) -> dict[str, pa.Array]:
-        pieces, ids = _pieces(model), batch["token_ids"]
-        return {"decoded": pa.array((pieces.decode(x.values.to_numpy()) if x.is_valid and len(x) else "" for x in ids), pa.string())}
+        return {"decoded": _pieces(model).decode_all(batch["token_ids"])}
 
     return add_columns(tokens, run, "decoded string")
 
 
+def encode_and_decode(docs: DataFrame, model: bytes) -> DataFrame:
+    """``docs`` with token_ids and decoded, as by ``encode_texts`` and ``with_decoded``, with one worker process for each task."""
+    def run(batch: pa.RecordBatch) -> dict[str, pa.Array]:
+        pieces = _pieces(model)
+        ids = pieces.encode(batch["text"])
+        return {"token_ids": ids, "decoded": pieces.decode_all(ids)}
+
+    return add_columns(docs, run, "token_ids array<int>, decoded string")
+
+
 _LOADED: dict[bytes, Pieces] = {}
 
 

@@ -10,12 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyvault.llm.decontamination import benchmark_passages
-from skyvault.llm.fingerprints import fingerprint, likeness, sample_words
+from skyvault.llm.fingerprints import fingerprint, likeness, sample_versions, sample_words
 from skyvault.llm.html_text import extract_main_text, main_text
 from skyvault.llm.languages import detect_languages
 from skyvault.llm.languages import train as train_languages
 from skyvault.llm.near_duplicates import near_duplicate_groups
-from skyvault.llm.subwords import Pieces, encode_texts, model_bytes, with_decoded
+from skyvault.llm.subwords import Pieces, encode_and_decode, encode_texts, model_bytes, with_decoded
 from skyvault.llm.toxicity import score_toxicity, train
 from skyvault.llm.url_filter import judge_urls
 
@@ -111,6 +111,7 @@ def test_subwords_match_the_library(spark, texts):
     got = with_decoded(encode_texts(docs, model), model).collect()
     assert [r["token_ids"] for r in got] == [pieces.model.encode(t or "") for t in rows]
     assert [r["decoded"] for r in got] == [t or "" for t in rows]
+    assert encode_and_decode(docs, model).collect() == got
 
 
 def test_best_path_of_a_unigram_model():
@@ -144,6 +145,16 @@ def test_language_of_held_out_rows(spark):
     assert [(r["language"], r["language_share"]) for r in got if r["doc_id"] >= 200] == [("und", 0.0)] * 2
 
 
+def test_versions_of_a_text_have_the_samples_of_each(spark):
+    rows = [(1, "a b b c", "b c d"), (2, "a  a", None), (3, None, "A a"), (4, "", " \t"), (1, "a b", "e")]
+    table = spark.createDataFrame(rows, "id int, old string, new string")
+    got = {r["id"]: r for r in sample_versions(table, ["id"], ["old", "new"]).collect()}
+    for name in ("old", "new"):
+        alone = {r["id"]: r["samples"] for r in sample_words(table.select("id", F.col(name).alias("text")), ["id"]).collect()}
+        assert {i: r[name] for i, r in got.items() if r[name]} == alone
+    assert sorted(got) == [1, 2, 3] and got[2]["old"] == got[3]["new"] and got[2]["new"] is None
+
+
 def test_fingerprints_estimate_weighted_jaccard(spark):
     draw = random.Random(8)
     a, b = words(draw, 300), words(draw, 300)
