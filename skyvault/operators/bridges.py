@@ -39,7 +39,10 @@ def bridge_customer_flight(stg_customers: DataFrame, current_bookings: DataFrame
     known = F.broadcast(stg_routes.select(F.col("route_id").alias("_known_route")).distinct())
     fl = (current_flights.select(F.col("flight_id").alias("_fid"), "route_id")
           .join(known, F.col("route_id") == F.col("_known_route"), "left"))
-    j = cu.join(bk, "customer_id", "left").join(fl, F.col("flight_id") == F.col("_fid"), "left")
+    # Bookings come first, so that Spark can split those of a very busy customer; idle customers follow.
+    idle = cu.join(bk.select("customer_id").distinct(), "customer_id", "left_anti")
+    j = (bk.join(cu, "customer_id", "left_semi").unionByName(idle, allowMissingColumns=True)
+         .join(fl, F.col("flight_id") == F.col("_fid"), "left"))
     has_b, has_f = F.col("booking_id").isNotNull(), F.col("_fid").isNotNull()
     return j.select(
         hash_key("customer_id").alias("customer_hk"), F.when(has_b, hash_key("booking_id")).alias("booking_hk"),

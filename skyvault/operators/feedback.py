@@ -218,26 +218,18 @@ def similar_documents(store: DataFrame, probe_doc_id, k: int = 3) -> DataFrame:
                                                                   "score")
 
 
-def approximate_search(store: DataFrame, queries: Sequence[str], top_k: int = 5, encoder: Encoder | None = None,
-                       max_df: float = 0.5) -> DataFrame:
-    """Approximate top-k through an inverted index on hashed-token buckets.
-
-    Candidates are documents sharing at least one query bucket whose document
-    frequency is at most ``max_df`` of the store; very common buckets (stop
-    words) are skipped, which bounds both the candidate fan-out and the skew
-    of the bucket join. Candidates are then rescored exactly.
+def approximate_search(store: DataFrame, queries: Sequence[str], top_k: int = 5, encoder: Encoder | None = None) -> DataFrame:
+    """Top-k among the documents that share a hashed-token bucket with the query, however common the bucket is.
+
+    Only the query's own buckets are read from each vector; the candidates are then rescored exactly.
     """
     spark = store.sparkSession
     enc = encoder or HashingEncoder()
     qv = np.asarray(enc(list(queries), "query"), dtype=np.float64)
-    qrows = [(q, int(b), float(qv[i, b])) for i, q in enumerate(queries) for b in np.nonzero(qv[i])[0]]
-    qdf = spark.createDataFrame(qrows, "query string, bucket int, qw double")
-    postings = store.select("doc_id", F.posexplode("vector").alias("bucket", "w")).where(F.col("w") != 0)
-    n_docs = store.select(F.count(F.lit(1)).alias("_n"))
-    df_ = postings.groupBy("bucket").agg(F.count(F.lit(1)).alias("_df")).crossJoin(n_docs)
-    rare = df_.where(F.col("_df") <= F.col("_n") * max_df).select("bucket")
-    cand = (postings.join(F.broadcast(qdf.join(rare, "bucket", "left_semi")), "bucket")
-            .select("query", "doc_id").distinct())
+    buckets = spark.createDataFrame([(q, np.flatnonzero(qv[i]).tolist()) for i, q in enumerate(queries)],
+                                    "query string, buckets array<int>")
+    cand = (store.select("doc_id", "vector").crossJoin(F.broadcast(buckets))
+            .where(F.exists("buckets", lambda b: F.get("vector", b) != 0)).select("query", "doc_id"))
     return _rescore(store, cand, queries, qv, top_k)
 
 

@@ -47,3 +47,23 @@ def test_loyalty_history_follows_corrections(spark, small):
         assert [r.valid_to for r in versions] == [r.valid_from for r in versions[1:]] + [None]
         values = [(r.points_earned, r.points_redeemed, r.balance_after, r.loyalty_tier) for r in versions]
         assert all(a != b for a, b in zip(values, values[1:]))
+
+
+def test_customer_bridge_keeps_idle_customers_and_drops_unknown_ones(spark):
+    from skyvault.operators.bridges import bridge_customer_flight
+    customers = spark.createDataFrame([("C1",), ("C1",), ("C2",)], "customer_id string")
+    bookings = spark.createDataFrame([("C1", "B1", "F1"), ("C1", "B2", "F9"), ("C1", "B3", None), ("C7", "B4", "F1"), (None, "B5", "F1")],
+                                     "customer_id string, booking_id string, flight_id string")
+    flights = spark.createDataFrame([("F1", "R1")], "flight_id string, route_id string")
+    got = bridge_customer_flight(customers, bookings, flights, spark.createDataFrame([("R1",)], "route_id string")).collect()
+    assert sorted(map(tuple, got), key=str) == sorted([
+        (sha("C1"), sha("B1"), sha("F1"), sha("R1"), 1, 1), (sha("C1"), sha("B2"), None, None, 1, 0),
+        (sha("C1"), sha("B3"), None, None, 1, 0), (sha("C2"), None, None, None, 0, 0)], key=str)
+
+
+def test_search_finds_documents_by_common_words_alone(spark):
+    from skyvault.operators.feedback import HashingEncoder, approximate_search
+    texts = ["lost bag", "lost card", "lost"]    # made-up feedback
+    rows = [(str(i), "review", [float(x) for x in v]) for i, v in enumerate(HashingEncoder()(texts, "document"))]
+    store = spark.createDataFrame(rows, "doc_id string, doc_type string, vector array<float>")
+    assert [r.doc_id for r in approximate_search(store, ["lost"], top_k=3).orderBy("rank").collect()] == ["2", "0", "1"]
