@@ -19,9 +19,12 @@ from skyvault.llm.toxicity import score_toxicity, train
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that are more likely toxic than not, by a model of the labelled ones."""
+    """Drop documents that are more likely toxic than not, by a model of the labelled ones.
+
+    Without labels that fit a document there is no evidence against any: every score is a half, and all documents stay.
+    """
     labels = read_table(spark, folder, "labels").groupBy("doc_id").agg(F.max("toxic").alias("label"))
-    return score_toxicity(docs, train(docs, labels)).where("toxicity < 0.5").select(docs.columns)
+    return score_toxicity(docs, train(docs, labels)).where("toxicity <= 0.5").select(docs.columns)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
