@@ -37,6 +37,9 @@ AROUND_WORDS = {"ad", "ads", "advert", "advertisement", "adverts", "alert", "ban
                 "notification", "pagination", "popup", "promo", "promotion", "recommended", "related", "replies", "respond",
                 "search", "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar",
                 "widget"}
+# Characters for each tag from which a line is running text. More don't count, or one very long block would lift the
+# threshold, a share of the ratios' spread, above ordinary paragraphs.
+FULL_RATIO = 200.0
 _NAMES, _SPLIT = re.compile(r"\S+"), re.compile(r"[-_]+|(?<=[a-z])(?=[A-Z])")
 
 
@@ -146,7 +149,7 @@ def main_text(html: str | None, spread: float = 0.5) -> str:
         lines = [x for x in lines if x[3] in page.articles]
     if not lines:
         return ""
-    smoothed = smooth(np.array([free / max(tags, 1) for _, free, tags, _ in lines]))
+    smoothed = smooth(np.array([min(free / max(tags, 1), FULL_RATIO) for _, free, tags, _ in lines]))
     free = np.array([x[1] for x in lines])
     content = np.flatnonzero((smoothed >= spread * smoothed.std()) & (free > 0))    # links alone don't start a region
     regions = {lines[i][3] for i in content}

@@ -103,6 +103,15 @@ def test_main_text(spark):
     assert [len(r["main_text"]) for r in extract_main_text(pages).collect()] == [len(main_text(page)), 0, 0, len(main_text(page))]
 
 
+def test_main_text_beside_a_very_long_block():
+    paragraphs = [f"Paragraph {i}. " + "It has some words. " * 15 for i in range(14)]
+    menu = "<ul>" + "<li><a href=x>A page of this site</a>" * 9 + "</ul>"
+    for at in (0, 4, 14):
+        blocks = [*paragraphs[:at], "Very long. " * 1800, *paragraphs[at:]]
+        page = menu + "".join(f"<section><p>{b}</p></section>" for b in blocks) + menu
+        assert main_text(page).split("\n\n") == [b.strip() for b in blocks]
+
+
 def test_subwords_match_the_library(spark, texts):
     model = model_bytes()
     pieces = Pieces(model)
