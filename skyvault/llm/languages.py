@@ -161,16 +161,17 @@ def fit(sample: list[str], languages: list[str], passes: int = 5, rate: float =
 def train(docs: DataFrame, sample_rows: int = 1500, most_chars: int = 20_000) -> Chain:
     """Learn from ``docs`` (text, lang) with a known language.
 
-    The sample is bounded: about ``sample_rows`` texts of at most ``most_chars`` characters, chosen by a hash of the text
-    and evenly over languages. Rows with a null are left out.
+    The sample is bounded: about ``sample_rows`` distinct texts, evenly over languages and at least one of each, chosen by
+    a hash of the text. Of a longer text, its first ``most_chars`` characters are read. Rows with a null are left out.
     """
-    docs = docs.select(F.col("text").cast("string").alias("text"), "lang").where("lang is not null and text is not null")
-    docs = docs.where(F.length("text").between(1, most_chars))
-    counts = {r["lang"]: r["count"] for r in docs.groupBy("lang").count().collect()}
-    share = F.lit(0)
-    for lang, n in counts.items():
-        share = F.when(F.col("lang") == lang, int(min(1.0, sample_rows / len(counts) / n) * 1_000_000)).otherwise(share)
-    sample = docs.where(F.pmod(F.xxhash64("text", F.lit(9)), F.lit(1_000_000)) < share).collect()
+    docs = docs.select(F.substring(F.col("text").cast("string"), 1, most_chars).alias("text"), "lang")
+    docs = docs.where("lang is not null and text <> ''").withColumn("draw", F.xxhash64("text", F.lit(9)))
+    counts = docs.select("lang", "draw").distinct().groupBy("lang").agg(F.count("*").alias("n"), F.min("draw").alias("least")).collect()
+    limit = F.lit(None).cast("long")
+    for r in counts:
+        share = min(1.0, sample_rows / len(counts) / r["n"])
+        limit = F.when(F.col("lang") == r["lang"], max(r["least"], int(share * 2**64) - 2**63 - 1)).otherwise(limit)
+    sample = docs.where(F.col("draw") <= limit).select("text", "lang").distinct().collect()
     sample.sort(key=lambda r: (r["text"], r["lang"]))
     return fit([r["text"] for r in sample], [r["lang"] for r in sample])
 

@@ -154,6 +154,22 @@ def test_language_of_held_out_rows(spark):
     assert [(r["language"], r["language_share"]) for r in got if r["doc_id"] >= 200] == [("und", 0.0)] * 2
 
 
+def test_languages_are_learned_from_distinct_and_from_long_texts(spark, monkeypatch):
+    draw = random.Random(7)
+    copied = [(" ".join(words(draw, 30, "abcde")), "ab") for _ in range(40)] * 200
+    single = [(" ".join(words(draw, 30, "fghij")), "fg") for _ in range(40)]
+    long = [(" ".join(words(draw, 600, "klmno")), "kl") for _ in range(40)]
+    seen = []
+    monkeypatch.setattr("skyvault.llm.languages.fit", lambda texts, languages: seen.extend(zip(texts, languages, strict=True)))
+    docs = spark.createDataFrame(copied + single + long, "text string, lang string")
+    train_languages(docs, sample_rows=60, most_chars=1000)
+    n = {lang: sum(x == lang for _, x in seen) for lang in ("ab", "fg", "kl")}
+    assert len(set(seen)) == len(seen) and all(10 <= x <= 30 for x in n.values()) and max(len(t) for t, _ in seen) == 1000
+    seen.clear()
+    train_languages(docs, sample_rows=0)
+    assert sorted(lang for _, lang in seen) == ["ab", "fg", "kl"]
+
+
 def test_versions_of_a_text_have_the_samples_of_each(spark):
     rows = [(1, "a b b c", "b c d"), (2, "a  a", None), (3, None, "A a"), (4, "", " \t"), (1, "a b", "e")]
     table = spark.createDataFrame(rows, "id int, old string, new string")
