@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from skyvault.operators import quality as Qy
 from skyvault.operators import staging as S
+from skyvault.operators import vault as V
 from skyvault.operators.history import scd2_history
 from skyvault.operators.labels import label_spread
 from skyvault.plans.warehouse import SNAPSHOT_SPECS, Warehouse, default_loads
@@ -38,8 +39,17 @@ LAYER_TABLES: dict[str, dict[str, callable]] = {
     "vault": {
         "vault_hubs": lambda w: _vault(w, "vault_hubs"), "link_hash_keys": lambda w: _vault(w, "link_hash_keys"),
         "flight_incident_link": lambda w: _vault(w, "flight_incident_link"),
+        "lnk_flight_route": lambda w: V.lnk_flight_route(w.stg("flights"), w.run_ts),
+        "lnk_flight_review": lambda w: V.lnk_flight_review(w.stg("reviews"), w.run_ts),
+        "lnk_loyalty_event": lambda w: V.lnk_loyalty_event(w.stg("loyalty_activity"), w.run_ts),
         "flight_sentiment_signals": lambda w: w.sentiment_signals(),
         "sat_booking_details": lambda w: _vault(w, "sat_booking_details"),
+        "sat_airport_details": lambda w: V.sat_airport_details(w.history("airports")),
+        "sat_route_details": lambda w: V.sat_route_details(w.history("routes")),
+        "sat_flight_operations": lambda w: w.satellite("sat_flight_operations"),
+        "sat_flight_costs": lambda w: w.satellite("sat_flight_costs"),
+        "sat_customer_profile": lambda w: w.satellite("sat_customer_profile"),
+        "sat_customer_loyalty": lambda w: V.sat_customer_loyalty(w.history("loyalty_activity")),
     },
     "marts": {
         "dim_dates": lambda w: w.dim_dates(), "dim_airports": lambda w: w.dim_airports(),
@@ -68,7 +78,6 @@ VIEW_LAYERS = {"kpis"}
 
 
 def _vault(w: Warehouse, name: str) -> DataFrame:
-    from skyvault.operators import vault as V
     if name == "vault_hubs":
         return V.vault_hubs({k: w.stg(k) for k in ("airports", "routes", "flights", "bookings", "customers")}, w.run_ts)
     if name == "link_hash_keys":

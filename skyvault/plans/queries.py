@@ -254,28 +254,16 @@ scd2_flight_operations = _history_query("flights", "scd2_flight_operations")
 scd2_loyalty_activity = _history_query("loyalty_extracts", "scd2_loyalty_activity")
 
 
-def _satellite(spark, root, source: str, parent: str, name: str, attrs: list[str]) -> DataFrame:
-    from skyvault.operators.vault import satellite
-    from skyvault.plans.warehouse import SNAPSHOT_SPECS
-    key, checked, _ = SNAPSHOT_SPECS[source]
-    return satellite(_wh(spark, root).history(source), parent, key, name, checked, attrs)
-
-
 def sat_customer_profile(spark, root):
-    return _satellite(spark, root, "customers", "customer", "sat_customer_profile", [
-        "first_name", "last_name", "gender", "birth_date", "country", "city", "customer_segment", "loyalty_tier",
-        "signup_date", "preferred_channel"])
+    return _wh(spark, root).satellite("sat_customer_profile")
 
 
 def sat_flight_operations(spark, root):
-    return _satellite(spark, root, "flights", "flight", "sat_flight_operations", [
-        "flight_number", "route_id", "aircraft_type", "flight_date", "scheduled_departure", "actual_departure",
-        "scheduled_arrival", "actual_arrival", "flight_status", "delay_min", "seat_capacity"])
+    return _wh(spark, root).satellite("sat_flight_operations")
 
 
 def sat_flight_costs(spark, root):
-    return _satellite(spark, root, "flight_costs", "flight", "sat_flight_costs", [
-        "fuel_cost_usd", "crew_cost_usd", "airport_handling_usd", "maintenance_usd", "total_cost_usd", "cost_per_seat_usd"])
+    return _wh(spark, root).satellite("sat_flight_costs")
 
 
 def sat_booking_details(spark, root):

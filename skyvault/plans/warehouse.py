@@ -186,6 +186,12 @@ class Warehouse:
         return self._get("history", f"snap_{source}", lambda: H.scd2_history(
             self.stg(source), key, check, loads, ts_col=ts_col))
 
+    def satellite(self, name: str) -> DataFrame:
+        """A vault satellite of ``SATELLITE_SPECS`` from its source's history."""
+        source, parent, attrs = SATELLITE_SPECS[name]
+        key, checked, _ = HISTORY_SPECS[source]
+        return V.satellite(self.history(source), parent, key, name, checked, attrs)
+
 
 # ---------------------------------------------------------------- history specs
 # Snapshot sources: key, checked columns, and how loads are scheduled
@@ -210,6 +216,18 @@ HISTORY_SPECS = SNAPSHOT_SPECS | {
     "loyalty_extracts": (*SNAPSHOT_SPECS["loyalty_activity"][:2], "monthly:2024-02-01:2026-11-01"),
 }
 
+# Satellites that follow their snapshot's checked columns: source, parent and attributes.
+SATELLITE_SPECS = {
+    "sat_customer_profile": ("customers", "customer", [
+        "first_name", "last_name", "gender", "birth_date", "country", "city", "customer_segment", "loyalty_tier",
+        "signup_date", "preferred_channel"]),
+    "sat_flight_operations": ("flights", "flight", [
+        "flight_number", "route_id", "aircraft_type", "flight_date", "scheduled_departure", "actual_departure",
+        "scheduled_arrival", "actual_arrival", "flight_status", "delay_min", "seat_capacity"]),
+    "sat_flight_costs": ("flight_costs", "flight", [
+        "fuel_cost_usd", "crew_cost_usd", "airport_handling_usd", "maintenance_usd", "total_cost_usd", "cost_per_seat_usd"]),
+}
+
 
 def default_loads(source: str, run_ts: dt.datetime) -> list[dt.datetime]:
     """The default load instants of a snapshot source."""

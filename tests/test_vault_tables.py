@@ -67,3 +67,14 @@ def test_search_finds_documents_by_common_words_alone(spark):
     rows = [(str(i), "review", [float(x) for x in v]) for i, v in enumerate(HashingEncoder()(texts, "document"))]
     store = spark.createDataFrame(rows, "doc_id string, doc_type string, vector array<float>")
     assert [r.doc_id for r in approximate_search(store, ["lost"], top_k=3).orderBy("rank").collect()] == ["2", "0", "1"]
+
+
+def test_vault_layer_has_every_link_and_satellite(spark, small):
+    from skyvault.plans import queries as Q
+    from skyvault.plans.jobs import build_warehouse
+    names = ["lnk_flight_route", "lnk_flight_review", "lnk_loyalty_event", "sat_airport_details", "sat_route_details",
+             "sat_flight_operations", "sat_flight_costs", "sat_customer_profile", "sat_customer_loyalty"]
+    counted = {r.table_name: r.row_count for r in Q.build_raw_vault(spark, small).collect()}
+    written = {r.table_name: r.row_count for r in build_warehouse(spark, small, layers=["vault"]).collect()}
+    assert written == counted and len(counted) == 14
+    assert {n: counted.get(n) for n in names} == {n: getattr(Q, n)(spark, small).count() for n in names}
