@@ -1,7 +1,7 @@
 """The operators of this subpackage over the tables of a folder: each function takes (spark, folder).
 
 The tables are ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, toxic), ``benchmark`` (item_id,
-text) and ``pages`` (page_id, url, html).
+text), ``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding).
 """
 
 from __future__ import annotations
@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyvault.llm.centroids import cluster_vectors
 from skyvault.llm.decontamination import benchmark_passages
+from skyvault.llm.fill_in_middle import fill_in_middle
 from skyvault.llm.html_text import extract_main_text
 from skyvault.llm.languages import detect_languages
 from skyvault.llm.languages import train as train_languages
@@ -17,6 +19,7 @@ from skyvault.llm.near_duplicates import near_duplicate_groups
 from skyvault.llm.repeated_passages import remove_repeated_passages
 from skyvault.llm.secret_scan import find_secrets, spans_text
 from skyvault.llm.shared import new_folder, read_table
+from skyvault.llm.source_mix import mix_sources
 from skyvault.llm.subwords import encode_and_decode, model_bytes
 from skyvault.llm.toxicity import score_toxicity, train
 from skyvault.llm.url_filter import judge_urls
@@ -104,3 +107,22 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     found = detect_languages(docs.drop("lang"), train_languages(docs.where(_remainder(4) != 2)))
     return found.select("doc_id", (_remainder(4) == 2).alias("held_out"), F.col("language").alias("lang_pred"),
                         F.col("language_share").alias("score"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The nearest of 16 centroids of each vector after three rounds."""
+    found = cluster_vectors(read_table(spark, folder, "embeddings"), "vec_id", "embedding")
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+                        F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256"))
+
+
+def middles_at_the_end(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of each document in fill-in-the-middle form, and of the text restored from it."""
+    found = fill_in_middle(read_table(spark, folder, "documents"), "doc_id", "text", with_output=False)
+    return found.select("doc_id", F.col("n_tokens").alias("n"), "form", "prefix_chars", "middle_chars", "output_sha256", "restored_sha256")
+
+
+def weighted_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document a mix of one and a half times the corpus takes, with sources weighed 5, 2, 1 in turn."""
+    mix = mix_sources(read_table(spark, folder, "documents"), "doc_id", "text", "source")
+    return mix.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies")
