@@ -549,6 +549,38 @@ def approx_feedback_search(spark, root):
     return approximate_search(_store(spark, root), DEFAULT_QUERIES)
 
 
+def _semantic_store(spark, root) -> tuple[DataFrame, DataFrame]:
+    """The feedback documents with sentence vectors, and the word vectors corrected for them."""
+    from skyvault.operators.sentence_vectors import fit_sentence_model, with_sentence_vectors
+    from skyvault.session import new_run_dir
+    from skyvault.sources.sinks import materialize_table
+    wh = _wh(spark, root)
+    corpus = _corpus(wh)
+    model = fit_sentence_model(wh.raw("word_vectors"), corpus, "embed_text")
+    model = materialize_table(model, new_run_dir(spark, "sentence-model"), "models", "word_vectors")
+    return with_sentence_vectors(corpus, "doc_id", "embed_text", model), model
+
+
+def feedback_text_encoder(spark, root):
+    """Feedback documents with vectors by meaning: French and English texts about one matter lie close together."""
+    from skyvault.operators.sentence_vectors import MODEL_NAME
+    docs, _ = _semantic_store(spark, root)
+    return docs.select("doc_id", "doc_type", "embed_text", "vector", F.lit(MODEL_NAME).alias("model"))
+
+
+def semantic_feedback_search(spark, root):
+    """Nearest feedback documents of each default query by meaning, through an index of all documents."""
+    from skyvault.operators.feedback import DEFAULT_QUERIES
+    from skyvault.operators.sentence_vectors import load_encoder
+    from skyvault.operators.vector_index import VectorIndex, bits_for
+    from skyvault.session import new_run_dir
+    docs, model = _semantic_store(spark, root)
+    encoder = load_encoder(model)
+    index = VectorIndex(new_run_dir(spark, "vector-index"), encoder.vectors.shape[1], bits_for(docs.count()))
+    index.append(docs)
+    return index.search(spark, DEFAULT_QUERIES, encoder)
+
+
 # ------------------------------------------------------------------ analyst questions
 def question_intents(spark, root):
     from skyvault.operators.intents import question_intents as qi

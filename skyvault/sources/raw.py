@@ -56,6 +56,10 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
                                        T.StructField("question_text", T.StringType(), True)]),
 }
 
+# Word vectors of a small text encoder, one row for each term.
+RAW_SCHEMAS["word_vectors"] = T.StructType([T.StructField("term", T.StringType(), True),
+                                            T.StructField("vector", T.ArrayType(T.FloatType()), True)])
+
 # The same events as successive extracts deliver them, corrections included.
 RAW_SCHEMAS["loyalty_extracts"] = T.StructType(RAW_SCHEMAS["loyalty_activity"].fields + [T.StructField("extracted_at", _TS, True)])
 
