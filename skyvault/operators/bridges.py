@@ -9,13 +9,14 @@ broadcast and each satellite is reduced to one pointer before the next join.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyvault.functions.keys import hash_key, hash_link
 from skyvault.functions.rules import flag
-from skyvault.operators.history import as_of_lookup
+from skyvault.operators.history import as_of_pointers
 from skyvault.operators.marts import flight_status_flags, is_active
 
 
@@ -84,24 +85,21 @@ def pit_table(hub_keys: DataFrame, hk_col: str, satellites: Sequence[tuple[DataF
               extra_instants: DataFrame | None = None) -> DataFrame:
     """Hub keys x every load instant of the satellites, with one version pointer per satellite.
 
-    Each satellite is ``(history, pointer_name)`` with columns ``hk_col``,
-    ``valid_from``, ``valid_to`` and ``version_id``; a key with no valid version
-    at an instant points to ``'GHOST'``.
+    Each satellite is ``(history, pointer_name)`` with columns ``hk_col``, ``valid_from``, ``valid_to`` and ``version_id``; a key with no
+    valid version at an instant points to ``'GHOST'``. Until the last step a key is one row, with a list of pointers per satellite.
     """
-    instants = None
-    for hist, _ in satellites:
-        i = hist.select(F.col("valid_from").cast("timestamp_ntz").alias("as_of"))
-        instants = i if instants is None else instants.unionByName(i)
+    histories = [(hist.select(hk_col, F.col("valid_from").cast("timestamp_ntz").alias("valid_from"),
+                              F.col("valid_to").cast("timestamp_ntz").alias("valid_to"), "version_id"), ptr) for hist, ptr in satellites]
+    instants = reduce(DataFrame.unionByName, [h.select(F.col("valid_from").alias("as_of")) for h, _ in histories])
     if extra_instants is not None:
         instants = instants.unionByName(extra_instants.select(F.col("as_of").cast("timestamp_ntz")))
     instants = instants.distinct()
-    keys = hub_keys.select(hk_col).distinct()
-    out = keys.crossJoin(F.broadcast(instants))
-    for hist, ptr in satellites:
-        h = hist.select(hk_col, F.col("valid_from").cast("timestamp_ntz").alias("valid_from"),
-                        F.col("valid_to").cast("timestamp_ntz").alias("valid_to"), "version_id")
-        # Only keys of this hub, at the hub's instants.
-        lookup = as_of_lookup(h.join(keys, hk_col, "left_semi"), hk_col, instants, "version_id")
-        out = out.join(lookup.withColumnRenamed("version_id", ptr), [hk_col, "as_of"], "left")
-        out = out.withColumn(ptr, F.coalesce(F.col(ptr), F.lit("GHOST")))
-    return out.withColumnRenamed("as_of", "snapshot_date")
+    out = hub_keys.select(hk_col).distinct()
+    for hist, ptr in histories:
+        pointers = as_of_pointers(hist, hk_col, instants, "version_id", shared_keys=True)
+        out = out.join(pointers.select(hk_col, F.col("version_id").alias(ptr)), hk_col, "left")
+    row = instants.agg(F.sort_array(F.collect_set("as_of")).alias("snapshot_date"))
+    at = F.explode(F.arrays_zip("snapshot_date", *[ptr for _, ptr in histories])).alias("at")
+    return out.crossJoin(F.broadcast(row)).select(hk_col, at).select(
+        hk_col, F.col("at")["snapshot_date"].alias("snapshot_date"),
+        *[F.coalesce(F.col("at")[ptr], F.lit("GHOST")).alias(ptr) for _, ptr in histories])

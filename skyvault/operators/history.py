@@ -116,22 +116,33 @@ def current_rows(history: DataFrame) -> DataFrame:
     return history.where(F.col("valid_to").isNull())
 
 
+def as_of_pointers(history: DataFrame, key: str, instants: DataFrame, version_col: str = "version_id", shared_keys: bool = False) -> DataFrame:
+    """For each key of ``history``: the sorted instants ``as_of``, and beside them the versions valid then, else ``'GHOST'``.
+
+    A key's versions come together in one shuffle and are merged with all instants there; keys and instants never meet as rows. With
+    ``shared_keys`` a key may have any number of versions at a time, as a busy customer's loyalty events do. Of those valid over the same
+    period only the one that an instant could point to is then kept, before the shuffle.
+    """
+    periods = history.select(key, F.col("valid_from").alias("f"), F.col(version_col).alias("id"), F.col("valid_to").alias("t"))
+    if shared_keys:
+        periods = periods.groupBy(key, "f", "t").agg(F.max("id").alias("id"))
+    merged = periods.groupBy(key).agg(F.collect_list(F.struct("f", "id", "t")).alias("versions"))
+    row = instants.agg(F.sort_array(F.collect_set("as_of")).alias("as_of"))
+
+    def pointer(at: Column) -> Column:
+        valid = F.filter("versions", lambda v: (v["f"] <= at) & (v["t"].isNull() | (v["t"] > at)))
+        return F.coalesce(F.array_max(valid)["id"], F.lit("GHOST"))
+
+    return merged.crossJoin(F.broadcast(row)).select(key, "as_of", F.transform("as_of", pointer).alias(version_col))
+
+
 def as_of_lookup(history: DataFrame, key: str, instants: DataFrame, version_col: str = "version_id") -> DataFrame:
     """For each key and instant ``as_of``: the version valid then, else ``'GHOST'``.
 
-    Valid means ``valid_from <= t`` and ``valid_to`` NULL or ``> t``; ties go to
-    the latest ``valid_from``, then the greatest id. The instants are a small
-    broadcast list; the range condition is evaluated inside the per-key join.
+    Valid means ``valid_from <= t`` and ``valid_to`` NULL or ``> t``; ties go to the latest ``valid_from``, then the greatest id.
     """
-    keys = history.select(key).distinct()
-    spine = keys.crossJoin(F.broadcast(instants.select("as_of").distinct()))
-    h = history.select(F.col(key).alias("_hkey"), F.col("valid_from").alias("_vf"), F.col("valid_to").alias("_vt"),
-                       F.col(version_col).alias("_vid"))
-    cond = ((F.col(key) == F.col("_hkey")) & (F.col("_vf") <= F.col("as_of"))
-            & (F.col("_vt").isNull() | (F.col("_vt") > F.col("as_of"))))
-    j = spine.join(h, cond, "left")
-    best = j.groupBy(key, "as_of").agg(F.max(F.struct("_vf", "_vid")).alias("_best"))
-    return best.select(key, "as_of", F.coalesce(F.col("_best._vid"), F.lit("GHOST")).alias(version_col))
+    found = as_of_pointers(history, key, instants, version_col).select(key, F.explode(F.arrays_zip("as_of", version_col)).alias("at"))
+    return found.select(key, F.col("at")["as_of"].alias("as_of"), F.col("at")[version_col].alias(version_col))
 
 
 def historise_delta(source: DataFrame, target: DataFrame | None, key: str, hash_cols: Sequence[str],
