@@ -99,7 +99,9 @@ def pit_table(hub_keys: DataFrame, hk_col: str, satellites: Sequence[tuple[DataF
         pointers = as_of_pointers(hist, hk_col, instants, "version_id", shared_keys=True)
         out = out.join(pointers.select(hk_col, F.col("version_id").alias(ptr)), hk_col, "left")
     row = instants.agg(F.sort_array(F.collect_set("as_of")).alias("snapshot_date"))
+    # A hub key without any version in a satellite gets a list of nulls there.
+    lists = [F.coalesce(ptr, F.array().cast("array<string>")).alias(ptr) for _, ptr in histories]
     at = F.explode(F.arrays_zip("snapshot_date", *[ptr for _, ptr in histories])).alias("at")
-    return out.crossJoin(F.broadcast(row)).select(hk_col, at).select(
+    return out.select(hk_col, *lists).crossJoin(F.broadcast(row)).select(hk_col, at).select(
         hk_col, F.col("at")["snapshot_date"].alias("snapshot_date"),
         *[F.coalesce(F.col("at")[ptr], F.lit("GHOST")).alias(ptr) for _, ptr in histories])

@@ -15,6 +15,7 @@ from skyvault.operators import history as H
 from skyvault.operators import labels as L
 from skyvault.operators import marts as M
 from skyvault.operators import quality as Qy
+from skyvault.operators.bridges import pit_table
 from skyvault.operators.feedback import HashingEncoder, search, similar_documents
 from skyvault.operators.intents import question_intents
 
@@ -71,6 +72,23 @@ def test_as_of_lookup(spark):
     assert got[("A", T2)] == new_a
 
 
+def test_pit_table_matches_every_key_and_instant(spark):
+    """Satellites with several open versions of a key, closed ones, ties, and hub keys without any version."""
+    sat = "hk string, valid_from timestamp_ntz, valid_to timestamp_ntz, version_id string"
+    one = [("a", T1, T2, "a1"), ("a", T2, None, "a2"), ("b", T2, T3, "b1"), ("other", T1, None, "o1")]
+    many = [("a", T1, None, "x"), ("a", T1, None, "y"), ("a", T1, T3, "z"), ("a", T2, T3, "w"), ("c", T3, None, "v")]
+    want = set()
+    for key in "abcd":
+        for t in (T1, T2, T3):
+            valid = [max(((f, i) for k, f, e, i in rows if k == key and f <= t and (e is None or e > t)), default=(None, "GHOST"))[1]
+                     for rows in (one, many)]
+            want.add((key, t, *valid))
+    hub = spark.createDataFrame([(k,) for k in "abcda"], "hk string")
+    got = pit_table(hub, "hk", [(spark.createDataFrame(one, sat), "one_pk"), (spark.createDataFrame(many, sat), "many_pk")])
+    rows = [tuple(r) for r in got.select("hk", "snapshot_date", "one_pk", "many_pk").collect()]
+    assert set(rows) == want and len(rows) == len(want)
+
+
 def test_flight_fact_scenario(spark):
     fl = spark.createDataFrame([("F1", "R1", dt.datetime(2025, 5, 1, 10), 4, "ON TIME", 0, "A320", dt.date(2025, 5, 1)),
                                 ("F2", "R1", dt.datetime(2025, 5, 2, 10), 4, "CANCELLED", None, "A320", dt.date(2025, 5, 2))],
