@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyvault.functions.keys import exact_text, hash_diff, hash_diff_of, hash_key, hash_link, norm
-from skyvault.sources.sinks import incremental_append
 
 # Hub specs: hub name -> (staged source, business key column).
 HUB_KEYS = {"airport": ("airports", "airport_code"), "route": ("routes", "route_id"),
@@ -175,13 +174,11 @@ def sentiment_signals(stg_reviews: DataFrame, stg_complaints: DataFrame,
         hash_key("flight_id").alias("flight_hk"), "*")
 
 
-def flight_sentiment_signals(stg_reviews: DataFrame, stg_complaints: DataFrame, run_ts: dt.datetime,
-                             existing: DataFrame | None = None) -> DataFrame:
-    """Insert-only sentiment satellite: the existing rows plus signals with unseen keys."""
-    batch = sentiment_signals(stg_reviews, stg_complaints).select(
+def flight_sentiment_signals(stg_reviews: DataFrame, stg_complaints: DataFrame, run_ts: dt.datetime) -> DataFrame:
+    """A batch of the insert-only sentiment satellite: all signals, of which the store takes those with unseen keys."""
+    return sentiment_signals(stg_reviews, stg_complaints).select(
         "signal_hk", "flight_hk", "flight_id", "signal_type", "sentiment_score", "rating", "category",
         "signal_date", _load_date(run_ts), F.lit(1).alias("is_current"))
-    return incremental_append(existing, batch, "signal_hk")
 
 
 __all__ = [

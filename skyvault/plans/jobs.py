@@ -3,7 +3,7 @@
 Jobs write under a run folder (in the cluster's shared ``spark.checkpoint.dir``
 unless given). Each finished layer leaves a marker, so a stopped build
 restarts from the first unfinished layer, and a rerun with the same run_ts
-rewrites the same tables. Row counts come from the written Parquet files;
+changes nothing. Row counts come from the written Parquet files;
 only per-table numbers reach the driver.
 """
 
@@ -12,18 +12,24 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyvault.operators import quality as Qy
 from skyvault.operators import staging as S
 from skyvault.operators import vault as V
-from skyvault.operators.history import scd2_history
 from skyvault.operators.labels import label_spread
-from skyvault.plans.warehouse import SNAPSHOT_SPECS, Warehouse, default_loads
+from skyvault.plans.business_vault import vault_tables
+from skyvault.plans.histories import HistoryStore
+from skyvault.plans.warehouse import HISTORY_SPECS, SNAPSHOT_SPECS, Warehouse, default_loads
 from skyvault.session import DEFAULT_RUN_TS, new_run_dir
+from skyvault.sources.files import exists, read_text, write_text
 from skyvault.sources.raw import SOURCE_TABLES
+from skyvault.sources.tables import append_batch
 
 LAYERS = ("staging", "history", "vault", "marts", "kpis", "labels", "wide")
 
@@ -89,88 +95,101 @@ def _vault(w: Warehouse, name: str) -> DataFrame:
     raise KeyError(name)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
+# Tables that only grow: a build adds rows with unseen keys and leaves the others' files alone.
+APPENDED = {"flight_sentiment_signals": "signal_hk"}
 
-
-def _touch(spark: SparkSession, path: str, text: str = "") -> None:
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    out = p.getFileSystem(spark._jsc.hadoopConfiguration()).create(p, True)
-    out.write(bytearray(text.encode("utf-8")))
-    out.close()
-
-
-def _read_text(spark: SparkSession, path: str) -> str:
-    # Markers begin with "_", which Spark's own readers skip.
-    p = spark._jvm.org.apache.hadoop.fs.Path(path)
-    stream = p.getFileSystem(spark._jsc.hadoopConfiguration()).open(p)
-    try:
-        return spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-    finally:
-        stream.close()
+# Layers whose tables don't depend on each other; their jobs run side by side.
+INDEPENDENT = {"staging", "history", "vault"}
 
 
 class PersistingKeep:
-    """A ``keep`` hook that writes tables of chosen layers and reads earlier layers back."""
+    """A ``keep`` hook that writes the tables of one layer and reads those of other layers back."""
 
-    def __init__(self, spark: SparkSession, out_root: str, write_layers: set[str]):
-        self.spark, self.out_root, self.write_layers = spark, out_root, write_layers
-        self.written: dict[str, str] = {}
+    def __init__(self, spark: SparkSession, out_root: str, layer: str | None, run_ts: dt.datetime):
+        self.spark, self.out_root, self.layer, self.run_ts = spark, out_root, layer, run_ts
+        self.written: dict[str, DataFrame] = {}
 
-    def path(self, layer: str, name: str) -> str:
-        return os.path.join(self.out_root, layer, name)
+    def write(self, layer: str, name: str, df: DataFrame) -> DataFrame:
+        path = os.path.join(self.out_root, layer, name)
+        if name in APPENDED:
+            self.written[name] = append_batch(path, df, APPENDED[name], self.run_ts.isoformat())
+        else:
+            df.write.mode("overwrite").parquet(path)
+            self.written[name] = self.spark.read.parquet(path)
+        return self.written[name]
 
     def __call__(self, layer: str, name: str, df: DataFrame) -> DataFrame:
-        p = self.path(layer, name)
-        if layer in self.write_layers and layer not in VIEW_LAYERS:
-            df.write.mode("overwrite").parquet(p)
-            self.written[name] = p
-            return self.spark.read.parquet(p)
-        if layer not in VIEW_LAYERS and _exists(self.spark, os.path.join(p, "_SUCCESS")):
-            return self.spark.read.parquet(p)
-        return df
+        if layer in VIEW_LAYERS:
+            return df
+        if layer == self.layer:
+            return self.write(layer, name, df)
+        path = os.path.join(self.out_root, layer, name)
+        return self.spark.read.parquet(path) if exists(self.spark, os.path.join(path, "_SUCCESS")) else df
+
+
+def _finished(spark: SparkSession, marker: str, run_ts: dt.datetime) -> dict | None:
+    """What the marker says about a part of a build that was finished for ``run_ts``."""
+    found = json.loads(read_text(spark, marker)) if exists(spark, marker) else {}
+    return found if found.get("run_ts") == run_ts.isoformat() else None
 
 
 def build_warehouse(spark: SparkSession, source_root: str, out_root: str | None = None,
                     run_ts: dt.datetime = DEFAULT_RUN_TS, layers: list[str] | None = None,
-                    run_checks: bool = True) -> DataFrame:
-    """Refresh all layers (or the chosen ones) and report row counts per published table.
+                    run_checks: bool = True, on_table: Callable[[str, str], None] | None = None) -> DataFrame:
+    """Refresh all layers (or the chosen ones): layer, table_name, row_count and built_in_run of each published table.
 
-    Layers already marked done in ``out_root`` for the same run_ts are skipped
-    (restart after a stop); KPI tables are exposed as temp views.
+    Layers that a run has finished in ``out_root`` for the same ``run_ts`` are left alone; a half-written layer is written anew. The
+    number of the run that wrote a table is reported with it. KPI tables are exposed as temp views. All checks declared for the
+    chosen layers run after the build, over the stored tables; their results go to ``<out_root>/quality``. ``on_table`` is called
+    with layer and name after each table, for instance to log progress.
     """
     out_root = out_root or new_run_dir(spark, "warehouse")
     chosen = list(layers or LAYERS)
+    done = {layer: _finished(spark, os.path.join(out_root, f"_done_{layer}"), run_ts) for layer in chosen}
+    runs = os.path.join(out_root, "_runs")
+    run = int(read_text(spark, runs)) if exists(spark, runs) else 0
+    if not all(done.values()):
+        run += 1
+        write_text(spark, runs, str(run))
     rows = []
     for layer in chosen:
-        marker = os.path.join(out_root, f"_done_{layer}")
-        keep = PersistingKeep(spark, out_root, {layer})
+        keep = PersistingKeep(spark, out_root, None if done[layer] else layer, run_ts)
         wh = Warehouse(spark, source_root, run_ts=run_ts, keep=keep)
-        if _exists(spark, marker) and _read_text(spark, marker) == run_ts.isoformat():
-            counts = json.loads(_read_text(spark, marker + ".counts"))
-        else:
-            counts = {}
+
+        def publish(name: str, layer: str = layer, keep: PersistingKeep = keep, wh: Warehouse = wh) -> tuple[str, int]:
+            df = LAYER_TABLES[layer][name](wh)
+            if layer in VIEW_LAYERS:
+                df.createOrReplaceTempView(name)
+            elif name not in keep.written:
+                keep.write(layer, name, df)
+            n_rows = keep.written.get(name, df).count()
+            if on_table:
+                on_table(layer, name)
+            return name, n_rows
+
+        if done[layer] is None:
+            with ThreadPoolExecutor(4 if layer in INDEPENDENT else 1) as jobs:
+                counts = dict(jobs.map(inheritable_thread_target(spark)(publish), LAYER_TABLES[layer]))
+            done[layer] = {"run_ts": run_ts.isoformat(), "run": run, "counts": counts}
+            write_text(spark, os.path.join(out_root, f"_done_{layer}"), json.dumps(done[layer]))
+        elif layer in VIEW_LAYERS:
             for name, build in LAYER_TABLES[layer].items():
-                df = build(wh)
-                if layer in VIEW_LAYERS:
-                    df.createOrReplaceTempView(name)
-                    counts[name] = df.count()
-                else:
-                    p = keep.written.get(name)
-                    if p is None:
-                        p = keep.path(layer, name)
-                        df.write.mode("overwrite").parquet(p)
-                    counts[name] = spark.read.parquet(p).count()
-            _touch(spark, marker + ".counts", json.dumps(counts))
-            _touch(spark, marker, run_ts.isoformat())
-        rows += [(layer, n, int(c)) for n, c in counts.items()]
-    if run_checks and "staging" in chosen:
-        wh = Warehouse(spark, source_root, run_ts=run_ts, keep=PersistingKeep(spark, out_root, set()))
-        quality_for_layer(wh, "staging").write.mode("overwrite").parquet(os.path.join(out_root, "quality_staging"))
-    return spark.createDataFrame(rows, "layer string, table_name string, row_count bigint")
+                build(wh).createOrReplaceTempView(name)
+        rows += [(layer, n, int(c), done[layer]["run"]) for n, c in done[layer]["counts"].items()]
+    if run_checks:
+        _check_layers(spark, source_root, out_root, run_ts, chosen)
+    return spark.createDataFrame(rows, "layer string, table_name string, row_count bigint, built_in_run int")
+
+
+def _check_layers(spark: SparkSession, source_root: str, out_root: str, run_ts: dt.datetime, layers: list[str]) -> None:
+    """Run the checks declared for ``layers`` over the stored tables, unless they have run for this ``run_ts``."""
+    wh = Warehouse(spark, source_root, run_ts=run_ts, keep=PersistingKeep(spark, out_root, None, run_ts))
+    for group, needs in (("staging", {"staging"}), ("vault", {"staging", "history", "vault"}), ("marts", {"marts"}),
+                         ("labels", {"kpis", "labels", "wide"})):
+        marker = os.path.join(out_root, f"_checked_{group}")
+        if needs <= set(layers) and _finished(spark, marker, run_ts) is None:
+            quality_for_layer(wh, group).write.mode("overwrite").parquet(os.path.join(out_root, "quality", group))
+            write_text(spark, marker, json.dumps({"run_ts": run_ts.isoformat()}))
 
 
 def stage_sources(spark: SparkSession, source_root: str, out_root: str | None = None,
@@ -199,40 +218,24 @@ def snapshot_report(wh: Warehouse, histories: dict[str, DataFrame] | None = None
     return out
 
 
+def stored_history(wh: Warehouse, source: str, path: str, loads_per_commit: int | None = None) -> DataFrame:
+    """Bring the stored history of ``source`` in ``path`` up to date and return it. Loads that were finished are not applied again."""
+    key, check, sched = HISTORY_SPECS[source]
+    return HistoryStore(wh.spark, path).apply(wh.stg(source), key, check, default_loads(source, wh.run_ts),
+                                              None if sched == "run" else "extracted_at", loads_per_commit)
+
+
 def snapshot_extracts(spark: SparkSession, source_root: str, store_root: str | None = None,
                       run_ts: dt.datetime = DEFAULT_RUN_TS, loads_per_commit: int | None = None) -> DataFrame:
-    """Historise the seven snapshot sources, persisting history per commit of loads.
+    """Store the histories of the seven snapshot sources, every load in partitions of its own, and report their versions.
 
-    Each source folder holds numbered commits; a commit records the last
-    load it applied. A rerun applies only loads after the last complete
-    commit (so rerunning a finished load changes nothing) and a stopped run
-    resumes from there. ``loads_per_commit=None`` applies all pending loads
-    in one pass; ``1`` persists after every load.
+    A rerun applies only loads after the last finished one. ``loads_per_commit=None`` computes all of them in one pass; with ``1`` each
+    is finished before the next begins.
     """
     store_root = store_root or new_run_dir(spark, "history")
     wh = Warehouse(spark, source_root, run_ts=run_ts)
-    histories = {}
-    for src, (key, check, sched) in SNAPSHOT_SPECS.items():
-        loads = default_loads(src, run_ts)
-        ts_col = None if sched == "run" else "extracted_at"
-        base = os.path.join(store_root, src)
-        n, existing, last = 0, None, None
-        while _exists(spark, os.path.join(base, f"commit-{n:05d}", "_LOAD")):
-            last = dt.datetime.fromisoformat(_read_text(spark, os.path.join(base, f"commit-{n:05d}", "_LOAD")))
-            n += 1
-        if n:
-            existing = spark.read.parquet(os.path.join(base, f"commit-{n - 1:05d}", "data"))
-        pending = [x for x in loads if last is None or x > last]
-        step = loads_per_commit or max(len(pending), 1)
-        for i in range(0, len(pending), step):
-            chunk = pending[i:i + step]
-            h = scd2_history(wh.stg(src), key, check, chunk, ts_col=ts_col, existing=existing, applied_until=last)
-            cdir = os.path.join(base, f"commit-{n:05d}")
-            h.write.mode("overwrite").parquet(os.path.join(cdir, "data"))
-            _touch(spark, os.path.join(cdir, "_LOAD"), chunk[-1].isoformat())
-            existing, last, n = spark.read.parquet(os.path.join(cdir, "data")), chunk[-1], n + 1
-        histories[src] = existing
-    return snapshot_report(wh, histories)
+    return snapshot_report(wh, {source: stored_history(wh, source, os.path.join(store_root, source), loads_per_commit)
+                                for source in SNAPSHOT_SPECS})
 
 
 def build_star_schema(spark: SparkSession, source_root: str, out_root: str | None = None,
@@ -279,17 +282,20 @@ def publish_semantic_layer(spark: SparkSession, source_root: str, out_root: str
 
 
 def quality_for_layer(wh: Warehouse, layer: str = "staging") -> DataFrame:
-    """Run the declared checks of one layer ('staging', 'marts' or 'labels')."""
+    """Run the declared checks of one layer ('staging', 'vault', 'marts' or 'labels')."""
     if layer == "staging":
         tables = {S.STAGED_NAMES[s]: wh.stg(s) for s in SOURCE_TABLES}
         checks = Qy.staging_checks()
+    elif layer == "vault":
+        stored = {n: wh.table("vault", n, b) for n, b in LAYER_TABLES["vault"].items()}
+        tables, checks = vault_tables(wh, stored), Qy.vault_checks()
     elif layer == "marts":
-        tables = {n: b(wh) for n, b in LAYER_TABLES["marts"].items()}
+        tables = {n: wh.table("marts", n, b) for n, b in LAYER_TABLES["marts"].items()}
         checks = Qy.mart_checks()
     elif layer == "labels":
         tables = {}
         for lay in ("kpis", "labels", "wide"):
-            tables.update({n: b(wh) for n, b in LAYER_TABLES[lay].items()})
+            tables.update({n: wh.table(lay, n, b) for n, b in LAYER_TABLES[lay].items()})
         checks = Qy.label_checks()
     else:
         raise ValueError(f"no declared checks for layer {layer!r}")

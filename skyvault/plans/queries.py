@@ -7,12 +7,17 @@ Catalyst prunes columns and pushes filters down to the extract scans.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyvault.operators import analyses as A
 from skyvault.operators import staging as S
+from skyvault.plans import business_vault as BV
 from skyvault.plans.warehouse import Warehouse
+from skyvault.session import new_run_dir
+from skyvault.sources.tables import append_batch
 
 
 def _wh(spark: SparkSession, root: str) -> Warehouse:
@@ -235,14 +240,18 @@ def lnk_loyalty_event(spark, root):
 
 
 def flight_sentiment_signals(spark, root):
-    return _wh(spark, root).sentiment_signals()
+    """The sentiment satellite after its first batch; a batch adds signals with unseen keys and leaves older files alone."""
+    wh = _wh(spark, root)
+    path = os.path.join(new_run_dir(spark, "satellites"), "flight_sentiment_signals")
+    return append_batch(path, wh.sentiment_signals(), "signal_hk", wh.run_ts.isoformat())
 
 
 def _history_query(source: str, name: str):
     def run(spark: SparkSession, root: str) -> DataFrame:
-        return _wh(spark, root).history(source)
+        from skyvault.plans.jobs import stored_history
+        return stored_history(_wh(spark, root), source, new_run_dir(spark, name))
     run.__name__ = name
-    run.__doc__ = f"SCD2 history of {source} after its default loads."
+    run.__doc__ = f"Stored SCD2 history of {source} after its default loads."
     return run
 
 
@@ -300,55 +309,24 @@ def snapshot_extracts(spark, root):
     return job(spark, root)
 
 
-def _sat_history(wh, source: str, hk_name: str, key: str) -> DataFrame:
-    from skyvault.functions.keys import hash_key
-    return wh.history(source).select(hash_key(key).alias(hk_name), "valid_from", "valid_to", "version_id")
-
-
 def pit_route(spark, root):
-    from skyvault.functions.keys import hash_key
-    from skyvault.operators.bridges import pit_table
-    wh = _wh(spark, root)
-    hub = wh.stg("routes").select(hash_key("route_id").alias("route_hk"))
-    return pit_table(hub, "route_hk", [(_sat_history(wh, "routes", "route_hk", "route_id"), "sat_route_details_pk")])
+    return BV.pit_route(_wh(spark, root))
 
 
 def pit_customer(spark, root):
-    from skyvault.functions.keys import hash_key
-    from skyvault.operators.bridges import pit_table
-    wh = _wh(spark, root)
-    hub = wh.stg("customers").select(hash_key("customer_id").alias("customer_hk"))
-    loyalty = wh.history("loyalty_activity").select(
-        hash_key("customer_id").alias("customer_hk"), "valid_from", "valid_to", "version_id")
-    return pit_table(hub, "customer_hk", [
-        (_sat_history(wh, "customers", "customer_hk", "customer_id"), "sat_customer_profile_pk"),
-        (loyalty, "sat_customer_loyalty_pk")])
+    return BV.pit_customer(_wh(spark, root))
 
 
 def pit_flight(spark, root):
-    from skyvault.functions.keys import hash_key
-    from skyvault.operators.bridges import pit_table
-    wh = _wh(spark, root)
-    hub = wh.stg("flights").select(hash_key("flight_id").alias("flight_hk"))
-    sent = wh.sentiment_signals().select(
-        "flight_hk", F.col("load_date").cast("timestamp_ntz").alias("valid_from"),
-        F.lit(None).cast("timestamp_ntz").alias("valid_to"), F.col("signal_hk").alias("version_id"))
-    return pit_table(hub, "flight_hk", [
-        (_sat_history(wh, "flights", "flight_hk", "flight_id"), "sat_flight_operations_pk"),
-        (_sat_history(wh, "flight_costs", "flight_hk", "flight_id"), "sat_flight_costs_pk"),
-        (sent, "sat_flight_sentiment_pk")])
+    return BV.pit_flight(_wh(spark, root))
 
 
 def bridge_flight_booking(spark, root):
-    from skyvault.operators.bridges import bridge_flight_booking as b
-    wh = _wh(spark, root)
-    return b(wh.current_flights(), wh.stg("routes"), wh.current_bookings())
+    return BV.bridge_flight_booking(_wh(spark, root))
 
 
 def bridge_customer_flight(spark, root):
-    from skyvault.operators.bridges import bridge_customer_flight as b
-    wh = _wh(spark, root)
-    return b(wh.stg("customers"), wh.current_bookings(), wh.current_flights(), wh.stg("routes"))
+    return BV.bridge_customer_flight(_wh(spark, root))
 
 
 def bridge_flight_customer(spark, root):
@@ -438,28 +416,14 @@ def run_quality_report(spark, root):
 
 def run_vault_quality_report(spark, root):
     """Failures of each declared check on the vault, its point-in-time tables and bridges."""
-    from skyvault.operators import vault as V
-    from skyvault.operators.quality import quality_report, vault_checks
-    wh = _wh(spark, root)
-    names = {"airport": "hub_airports", "route": "hub_routes"}
-    tables = {names.get(h, f"hub_{h}"): V.hub(wh.stg(source), h, key, wh.run_ts) for h, (source, key) in V.HUB_KEYS.items()}
-    tables |= {
-        "lnk_booking": link_hash_keys(spark, root), "lnk_flight_route": lnk_flight_route(spark, root),
-        "lnk_flight_review": lnk_flight_review(spark, root), "lnk_loyalty_event": lnk_loyalty_event(spark, root),
-        "lnk_flight_incident": flight_incident_link(spark, root).withColumnRenamed("lnk_incident_hk", "lnk_flight_incident_hk"),
-        "sat_airport_details": sat_airport_details(spark, root), "sat_route_details": sat_route_details(spark, root),
-        "sat_flight_operations": sat_flight_operations(spark, root), "sat_flight_costs": sat_flight_costs(spark, root),
-        "sat_booking_details": sat_booking_details(spark, root), "sat_customer_profile": sat_customer_profile(spark, root),
-        "sat_customer_loyalty": sat_customer_loyalty(spark, root), "sat_flight_sentiment": flight_sentiment_signals(spark, root),
-        "pit_flight": pit_flight(spark, root), "pit_customer": pit_customer(spark, root), "pit_route": pit_route(spark, root),
-        "bridge_customer_flight": bridge_customer_flight(spark, root), "bridge_flight_booking": bridge_flight_booking(spark, root)}
-    return quality_report(spark, tables, vault_checks())
+    from skyvault.plans.jobs import quality_for_layer
+    return quality_for_layer(_wh(spark, root), "vault")
 
 
 # ------------------------------------------------------------------ build jobs
 def build_warehouse(spark, root):
     from skyvault.plans.jobs import build_warehouse as job
-    return job(spark, root)
+    return job(spark, root).select("layer", "table_name", "row_count")
 
 
 def stage_sources(spark, root):
@@ -552,7 +516,6 @@ def approx_feedback_search(spark, root):
 def _semantic_store(spark, root) -> tuple[DataFrame, DataFrame]:
     """The feedback documents with sentence vectors, and the word vectors corrected for them."""
     from skyvault.operators.sentence_vectors import fit_sentence_model, with_sentence_vectors
-    from skyvault.session import new_run_dir
     from skyvault.sources.sinks import materialize_table
     wh = _wh(spark, root)
     corpus = _corpus(wh)
@@ -573,7 +536,6 @@ def semantic_feedback_search(spark, root):
     from skyvault.operators.feedback import DEFAULT_QUERIES
     from skyvault.operators.sentence_vectors import load_encoder
     from skyvault.operators.vector_index import VectorIndex, bits_for
-    from skyvault.session import new_run_dir
     docs, model = _semantic_store(spark, root)
     encoder = load_encoder(model)
     index = VectorIndex(new_run_dir(spark, "vector-index"), encoder.vectors.shape[1], bits_for(docs.count()))
@@ -617,9 +579,6 @@ def customers_at_risk_count(spark, root):
 
 def export_analysis_json(spark, root):
     """Route ranking as JSON records, also written as JSON-lines files and read back."""
-    import os
-
-    from skyvault.session import new_run_dir
     from skyvault.sources.sinks import export_json
     ranking = A.route_ranking(_wh(spark, root).route_summary())
     path = os.path.join(new_run_dir(spark, "export"), "route_ranking")

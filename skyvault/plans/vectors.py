@@ -1,11 +1,8 @@
 """The feedback vector store job: encode pending documents and upsert them by doc_id.
 
-The store lives under the shared work folder as numbered versions; each run
-reads the newest complete version, encodes only documents whose
-(doc_type, source_id) it lacks, and writes the upserted store as the next
-version. A rerun after success encodes nothing; a stopped run leaves the
-previous version in place, so the next run picks up every still-pending
-document.
+The store lies in one folder, partitioned by a hash of doc_id. Each run encodes only documents whose (doc_type, source_id) the store
+lacks and writes only the partitions they belong to. A rerun after success encodes nothing; documents that a stopped run didn't
+store are still pending in the next one.
 """
 
 from __future__ import annotations
@@ -17,38 +14,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyvault.operators.feedback import DEFAULT_MODEL, Encoder, embed_documents
-from skyvault.plans.jobs import _exists, _touch
 from skyvault.session import DEFAULT_RUN_TS, new_run_dir
-from skyvault.sources.sinks import upsert_by_key
+from skyvault.sources.tables import stored_table, upsert_rows
 
-
-def _latest(spark: SparkSession, store_dir: str) -> tuple[int, DataFrame | None]:
-    n = 0
-    while _exists(spark, os.path.join(store_dir, f"v{n:05d}", "_COMPLETE")):
-        n += 1
-    if n == 0:
-        return 0, None
-    return n, spark.read.parquet(os.path.join(store_dir, f"v{n - 1:05d}", "data"))
+KEY = ["doc_type", "source_id"]
 
 
 def refresh_vectors(spark: SparkSession, corpus: DataFrame, store_dir: str | None = None,
                     run_ts: dt.datetime = DEFAULT_RUN_TS, encoder: Encoder | None = None,
                     model: str = DEFAULT_MODEL, reset: bool = False) -> DataFrame:
-    """Upsert embeddings of pending corpus documents into the store and return the store."""
-    store_dir = store_dir or new_run_dir(spark, "vectors")
-    n, store = _latest(spark, store_dir)
-    if reset:
-        store = None
-    pending = corpus if store is None else corpus.join(store.select("doc_type", "source_id"),
-                                                       ["doc_type", "source_id"], "left_anti")
+    """Upsert embeddings of pending corpus documents into the store and return the store; ``reset`` starts from an empty one."""
+    path = os.path.join(store_dir or new_run_dir(spark, "vectors"), "documents")
+    store = None if reset else stored_table(embed_documents(corpus, run_ts, encoder, model), path)
+    pending = corpus if store is None else corpus.join(store.select(*KEY), KEY, "left_anti")
     if store is not None and pending.isEmpty():
         return store
-    batch = embed_documents(pending, run_ts, encoder, model)
-    new = upsert_by_key(store, batch, "doc_id", reset=reset)
-    out = os.path.join(store_dir, f"v{n:05d}")
-    new.write.mode("overwrite").parquet(os.path.join(out, "data"))
-    _touch(spark, os.path.join(out, "_COMPLETE"), run_ts.isoformat())
-    return spark.read.parquet(os.path.join(out, "data"))
+    return upsert_rows(path, embed_documents(pending, run_ts, encoder, model), "doc_id", reset=reset)
 
 
 def vector_count(store: DataFrame) -> DataFrame:

@@ -4,7 +4,8 @@
 graph (staging -> current rows -> vault -> marts -> KPIs -> labels -> wide ->
 analyses). By default every table is a lazy plan; a ``keep`` hook (used by
 the build job) can persist each table once and hand later layers the
-written copy, which keeps plans small and avoids recomputing facts.
+written copy, which keeps plans small and avoids recomputing facts. Some stored
+tables have more columns than the query of the same name, for later layers.
 """
 
 from __future__ import annotations
@@ -51,6 +52,10 @@ class Warehouse:
             self._memo[name] = self._keep(layer, name, build())
         return self._memo[name]
 
+    def table(self, layer: str, name: str, build: Callable[[Warehouse], DataFrame]) -> DataFrame:
+        """A table of ``layer``: the stored one where the ``keep`` hook has it, else as built."""
+        return self._keep(layer, name, build(self))
+
     # ------------------------------------------------------------ raw + staging
     def raw(self, source: str) -> DataFrame:
         return read_raw(self.spark, self.source_root, source)
@@ -75,7 +80,7 @@ class Warehouse:
 
     # ------------------------------------------------------------ vault
     def sentiment_signals(self) -> DataFrame:
-        return self._get("vault", "sat_flight_sentiment", lambda: V.flight_sentiment_signals(
+        return self._get("vault", "flight_sentiment_signals", lambda: V.flight_sentiment_signals(
             self.stg("reviews"), self.stg("complaints"), self.run_ts))
 
     # ------------------------------------------------------------ marts
@@ -96,7 +101,7 @@ class Warehouse:
                          lambda: M.dim_customers(self.current_customers(), self.age_anchor))
 
     def flight_base(self) -> DataFrame:
-        return self._get("marts", "flight_base", lambda: M.flight_base(
+        return self._get("marts", "fact_flights", lambda: M.flight_base(
             self.current_flights(), self.stg("routes"), self.current_bookings(), self.costs(),
             self.sentiment_signals()))
 
@@ -104,7 +109,7 @@ class Warehouse:
         return M.fact_flights(self.flight_base())
 
     def fact_bookings_full(self) -> DataFrame:
-        return self._get("marts", "fact_bookings_base", lambda: M.fact_bookings(
+        return self._get("marts", "fact_bookings", lambda: M.fact_bookings(
             self.current_bookings(), self.flight_base(), self.current_customers(),
             hot_from=read_raw(self.spark, self.source_root, "bookings").select("customer_id")))
 
@@ -126,14 +131,14 @@ class Warehouse:
         return self._get("kpis", "kpis_revenue", lambda: K.kpis_revenue(self.flight_base()))
 
     def kpis_customer_full(self) -> DataFrame:
-        return self._get("kpis", "kpis_customer_base", lambda: K.kpis_customer_full(
+        return self._get("kpis", "kpis_customer", lambda: K.kpis_customer_full(
             self.dim_customers(), self.fact_bookings_full(), self.fact_loyalty_activity(), self.recency_anchor))
 
     def kpis_customer(self) -> DataFrame:
         return self.kpis_customer_full().select(*K.KPIS_CUSTOMER_COLUMNS)
 
     def kpis_route_full(self) -> DataFrame:
-        return self._get("kpis", "kpis_route_base", lambda: K.kpis_route_full(self.dim_routes(), self.flight_base()))
+        return self._get("kpis", "kpis_route", lambda: K.kpis_route_full(self.dim_routes(), self.flight_base()))
 
     def kpis_route(self) -> DataFrame:
         return self.kpis_route_full().select(*K.KPIS_ROUTE_COLUMNS)
@@ -165,14 +170,14 @@ class Warehouse:
             self.flight_base(), self.dim_routes(), self.dim_aircraft(), self.dim_dates()))
 
     def customer_360_full(self) -> DataFrame:
-        return self._get("wide", "customer_360_base", lambda: W.customer_360(
+        return self._get("wide", "customer_360", lambda: W.customer_360(
             self.kpis_customer_full(), self.fact_bookings_full(), self.flight_base(), self.recency_anchor))
 
     def customer_360(self) -> DataFrame:
         return self.customer_360_full().select(*W.CUSTOMER_360_COLUMNS)
 
     def route_summary_full(self) -> DataFrame:
-        return self._get("wide", "route_summary_base", lambda: W.route_summary(self.kpis_route_full()))
+        return self._get("wide", "route_summary", lambda: W.route_summary(self.kpis_route_full()))
 
     def route_summary(self) -> DataFrame:
         return self.route_summary_full().select(*W.ROUTE_SUMMARY_COLUMNS)
@@ -183,7 +188,7 @@ class Warehouse:
         key, check, sched = HISTORY_SPECS[source]
         ts_col = None if sched == "run" else "extracted_at"
         loads = loads or default_loads(source, self.run_ts)
-        return self._get("history", f"snap_{source}", lambda: H.scd2_history(
+        return self._get("history", HISTORY_TABLES[source], lambda: H.scd2_history(
             self.stg(source), key, check, loads, ts_col=ts_col))
 
     def satellite(self, name: str) -> DataFrame:
@@ -216,6 +221,11 @@ HISTORY_SPECS = SNAPSHOT_SPECS | {
     "loyalty_extracts": (*SNAPSHOT_SPECS["loyalty_activity"][:2], "monthly:2024-02-01:2026-11-01"),
 }
 
+# The table that holds each source's history.
+HISTORY_TABLES = {"customers": "scd2_customers", "bookings": "scd2_bookings", "flights": "scd2_flight_operations",
+                  "loyalty_extracts": "scd2_loyalty_activity", "airports": "snap_airports", "routes": "snap_routes",
+                  "flight_costs": "snap_flight_costs", "loyalty_activity": "snap_loyalty_activity"}
+
 # Satellites that follow their snapshot's checked columns: source, parent and attributes.
 SATELLITE_SPECS = {
     "sat_customer_profile": ("customers", "customer", [

@@ -1,16 +1,10 @@
-"""Sinks: full refresh, views, key-based append, schema-aligning append, upsert, JSON.
-
-Plain Parquet has no MERGE and a job must not overwrite a path it is
-reading, so every incremental sink writes a new version folder and returns
-the DataFrame read back from it; callers keep the newest complete version.
-"""
+"""Sinks that write a whole result: full refresh, views and JSON. ``tables`` has those that change a stored table."""
 
 from __future__ import annotations
 
 import os
-import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -27,63 +21,6 @@ def materialize_view(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
-def incremental_append(target: DataFrame | None, batch: DataFrame, key: str | list[str]) -> DataFrame:
-    """The target followed by batch rows whose key is not in the target.
-
-    A first run (no target) loads the whole batch. Look-alike batch rows that
-    share a new key are all kept: the key need not be unique.
-    """
-    if target is None:
-        return batch
-    keys = [key] if isinstance(key, str) else list(key)
-    new_rows = batch.join(target.select(*keys).distinct(), on=keys, how="left_anti")
-    return target.unionByName(new_rows.select(*target.columns))
-
-
-def sync_columns(target: DataFrame, batch: DataFrame) -> DataFrame:
-    """Align target rows to the batch's columns: new ones NULL, removed ones dropped, batch types."""
-    types = {f.name: f.dataType for f in batch.schema.fields}
-    have = set(target.columns)
-    return target.select(*[(F.col(c) if c in have else F.lit(None)).cast(types[c]).alias(c)
-                           for c in batch.columns])
-
-
-def append_synced(target: DataFrame | None, batch: DataFrame, key: str | list[str]) -> DataFrame:
-    """Key-based append after aligning the target to the batch's columns."""
-    if target is None:
-        return batch
-    return incremental_append(sync_columns(target, batch), batch, key)
-
-
-def upsert_by_key(target: DataFrame | None, batch: DataFrame, key: str | list[str],
-                  reset: bool = False) -> DataFrame:
-    """Insert or replace rows by key; ``reset`` starts from an empty target."""
-    keys = [key] if isinstance(key, str) else list(key)
-    if target is None or reset:
-        return batch
-    kept = target.join(batch.select(*keys).distinct(), on=keys, how="left_anti")
-    return kept.unionByName(batch.select(*kept.columns))
-
-
-def write_version(df: DataFrame, table_dir: str) -> str:
-    """Write ``df`` as a new version folder of a table and mark it complete."""
-    path = os.path.join(table_dir, f"v-{uuid.uuid4().hex}")
-    df.write.mode("errorifexists").parquet(path)
-    return path
-
-
-def latest_version(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    """The newest complete version of a versioned table, or None when absent."""
-    if not os.path.isdir(table_dir):
-        return None
-    versions = [os.path.join(table_dir, d) for d in os.listdir(table_dir) if d.startswith("v-")]
-    done = [v for v in versions if os.path.exists(os.path.join(v, "_SUCCESS"))]
-    if not done:
-        return None
-    newest = max(done, key=lambda v: os.path.getmtime(os.path.join(v, "_SUCCESS")))
-    return spark.read.parquet(newest)
-
-
 def export_json(df: DataFrame, path: str | None = None, cols: list[str] | None = None) -> DataFrame:
     """JSON object text per row (keys in column order, non-ASCII kept, NULL as null).
 

@@ -18,10 +18,10 @@ BATCH = "load_batch"
 KEY_PART = "key_part"
 
 
-def write_partitions(df: DataFrame, path: str, columns: Sequence[str]) -> None:
-    """Write ``df`` partitioned by ``columns``, in place of those partitions of ``path`` that it has rows for."""
+def write_partitions(df: DataFrame, path: str, columns: Sequence[str], replaced: str = "dynamic") -> None:
+    """Write ``df`` partitioned by ``columns``, in place of those partitions of ``path`` that it has rows for, or of all if ``static``."""
     # Spark splits a partition that holds a large part of all rows over several tasks.
-    (df.hint("rebalance", *columns).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (df.hint("rebalance", *columns).write.mode("overwrite").option("partitionOverwriteMode", replaced)
      .partitionBy(*columns).parquet(path))
 
 
@@ -31,6 +31,11 @@ def read_with_schema(df: DataFrame, path: str, partition: T.StructField) -> Data
     return df.sparkSession.read.schema(T.StructType([*fields, partition])).parquet(path)
 
 
+def stored_table(df: DataFrame, path: str) -> DataFrame | None:
+    """The table at ``path`` with the columns of ``df``, or None if it doesn't exist."""
+    return df.sparkSession.read.schema(df.schema).parquet(path) if exists(df.sparkSession, path) else None
+
+
 def append_batch(path: str, rows: DataFrame, key: str | Sequence[str], batch: str) -> DataFrame:
     """Add the rows whose ``key`` no other batch has brought, as a partition of their own; return the table.
 
@@ -45,17 +50,17 @@ def append_batch(path: str, rows: DataFrame, key: str | Sequence[str], batch: st
     return read_with_schema(rows, path, column).drop(BATCH)
 
 
-def upsert_rows(path: str, rows: DataFrame, key: str | Sequence[str], parts: int = 256) -> DataFrame:
+def upsert_rows(path: str, rows: DataFrame, key: str | Sequence[str], parts: int = 64, reset: bool = False) -> DataFrame:
     """Insert ``rows`` or replace those with the same ``key``; return the table.
 
     The table is partitioned by a hash of the key. Only partitions that hold a key of ``rows`` are read and written, so a small batch
-    leaves most files alone. ``parts`` must stay the same for a table.
+    leaves most files alone. ``parts`` must stay the same for a table. With ``reset`` the table holds only ``rows`` afterwards.
     """
     keys, column = [key] if isinstance(key, str) else list(key), T.StructField(KEY_PART, T.IntegerType())
     placed = rows.withColumn(KEY_PART, F.pmod(F.xxhash64(*keys), F.lit(parts)).cast("int"))
-    if exists(rows.sparkSession, path):
+    if exists(rows.sparkSession, path) and not reset:
         touched = [r[0] for r in placed.select(KEY_PART).distinct().collect()]     # at most ``parts`` numbers
         others = read_with_schema(rows, path, column).where(F.col(KEY_PART).isin(touched))
         placed = others.join(rows.select(*keys).distinct(), keys, "left_anti").select(placed.columns).unionByName(placed)
-    write_partitions(placed, path, [KEY_PART])
+    write_partitions(placed, path, [KEY_PART], "static" if reset else "dynamic")
     return read_with_schema(rows, path, column).drop(KEY_PART)
