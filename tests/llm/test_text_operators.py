@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 from itertools import combinations
 
 import numpy as np
@@ -112,6 +113,27 @@ def test_main_text_beside_a_very_long_block():
         assert main_text(page).split("\n\n") == [b.strip() for b in blocks]
 
 
+STORY = "".join(f"<p>Paragraph {i} tells more of the story, in a few plain words.</p>" for i in range(6))
+PLAIN = "\n\n".join(f"Paragraph {i} tells more of the story, in a few plain words." for i in range(6))
+
+
+@pytest.mark.parametrize("page", [
+    f'<div class="share-price-story">{STORY}</div>', f'<div id="search-page"><div class="search">Find it</div>{STORY}</div>',
+    f'<form id="aspnetForm"><nav>Menu</nav>{STORY}<div class="share">Tell a friend</div></form>',
+    f'<div>{STORY}<form><p>Your name, please</p></form></div>', f'<div><p class="advert">Buy our boats today!{STORY}</div>',
+    f'<ul><li class="ad"><ul><li>Buy</li></ul>boats</li></ul><div>{STORY}<p hidden>Nothing</p></div>',
+    "<div>" + STORY.replace("tells more", 'tells <span class="share">Share <span>this</span> now!</span><b class="share-price">more</b>') + "</div>",
+    f'<article>{STORY}<p class="notice">Sale!</p></article><div class="comments">{STORY * 3}</div>'])
+def test_names_of_elements_that_hold_an_article_or_surround_it(page):
+    assert main_text(page) == PLAIN
+
+
+def test_stray_end_tags_take_no_time():
+    start = time.perf_counter()
+    assert main_text("<div>" * 50_000 + "</section>" * 50_000 + "<p>Text.") == "Text."
+    assert time.perf_counter() - start < 10
+
+
 def test_subwords_match_the_library(spark, texts):
     model = model_bytes()
     pieces = Pieces(model)
