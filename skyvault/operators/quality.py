@@ -103,6 +103,23 @@ def quality_report(spark: SparkSession, tables: dict[str, DataFrame], checks: Se
     return out
 
 
+def column_profile(df: DataFrame, name: str) -> DataFrame:
+    """One row per column of text: source_name, column_name, row_count, filled, distinct_values and characters.
+
+    ``filled`` rows have a value; ``characters`` is the sum of the values' lengths. All columns are counted exactly in one pass, by
+    value, so frequent values are added up before the shuffle.
+    """
+    cells = df.select(F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in df.columns])).alias("c"))
+    values = cells.groupBy("c.column_name", "c.value").agg(F.count("*").alias("n"))
+    counted = values.groupBy("column_name").agg(
+        F.sum("n").alias("row_count"), F.sum(F.when(F.col("value").isNotNull(), F.col("n"))).alias("filled"),
+        F.count("value").alias("distinct_values"), F.sum(F.length("value") * F.col("n")).alias("characters"))
+    # A table without rows has its columns all the same.
+    columns = df.sparkSession.createDataFrame([(name, c) for c in df.columns], "source_name string, column_name string")
+    return columns.join(counted, "column_name", "left").select("source_name", "column_name", *[
+        F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("row_count", "filled", "distinct_values", "characters")])
+
+
 # Declared value lists of the staged sources.
 FLIGHT_STATUSES = ["ON TIME", "DELAYED", "CANCELLED"]
 BOOKING_STATUSES = ["Confirmed", "Flown", "No Show", "Changed"]

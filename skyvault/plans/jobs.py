@@ -14,6 +14,7 @@ import json
 import os
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +29,8 @@ from skyvault.plans.histories import HistoryStore
 from skyvault.plans.warehouse import HISTORY_SPECS, SNAPSHOT_SPECS, Warehouse, default_loads
 from skyvault.session import DEFAULT_RUN_TS, new_run_dir
 from skyvault.sources.files import exists, read_text, write_text
-from skyvault.sources.raw import SOURCE_TABLES
+from skyvault.sources.raw import SOURCE_TABLES, read_seed
+from skyvault.sources.sinks import materialize_table
 from skyvault.sources.tables import append_batch
 
 LAYERS = ("staging", "history", "vault", "marts", "kpis", "labels", "wide")
@@ -192,6 +194,13 @@ def _check_layers(spark: SparkSession, source_root: str, out_root: str, run_ts:
             write_text(spark, marker, json.dumps({"run_ts": run_ts.isoformat()}))
 
 
+def load_source_files(spark: SparkSession, files_root: str, out_root: str | None = None) -> DataFrame:
+    """Write each source of ``<files_root>/<name>`` (text files) as a table, and profile every loaded column."""
+    out_root = out_root or new_run_dir(spark, "sources")
+    loaded = {name: materialize_table(read_seed(spark, os.path.join(files_root, name), name), out_root, "sources", name) for name in SOURCE_TABLES}
+    return reduce(DataFrame.unionByName, [Qy.column_profile(df, name) for name, df in loaded.items()])
+
+
 def stage_sources(spark: SparkSession, source_root: str, out_root: str | None = None,
                   run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
     """Write the ten staged tables and report rows read, staged, dropped and money values lost."""

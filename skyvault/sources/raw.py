@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -81,13 +82,25 @@ def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(source_path(root, name)).select(*[f.name for f in schema.fields])
 
 
+# How text sources are laid out: quotes around values that need them, doubled inside; values keep their spaces and line breaks.
+TEXT_FORMAT = {"sep": ";", "header": "true", "encoding": "UTF-8", "quote": '"', "escape": '"', "multiLine": "true",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
 def read_seed(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read a ``;``-separated UTF-8 CSV file with a header as all-text columns."""
-    schema = RAW_SCHEMAS[name]
-    return (spark.read.schema(schema)
-            .option("header", True).option("sep", ";").option("encoding", "UTF-8")
-            .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
-            .csv(path))
+    """A source from ``;``-separated UTF-8 text files with a header line, every column as text.
+
+    Quoted values may hold semicolons, quotes and line breaks. An empty value is null. A file is read by one task, since a line break
+    doesn't tell where a row ends; large sources should come in several files.
+    """
+    columns = RAW_SCHEMAS[name].fieldNames()
+    rows = spark.read.schema(T.StructType(_text(*columns))).options(**TEXT_FORMAT).csv(path)
+    return rows.select(*[F.nullif(F.col(c), F.lit("")).alias(c) for c in columns])
+
+
+def typed_seed(rows: DataFrame, name: str) -> DataFrame:
+    """A source read from text files with the column types of Parquet extracts, ready for staging."""
+    return rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in RAW_SCHEMAS[name]])
 
 
 def stream_raw(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
