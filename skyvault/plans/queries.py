@@ -611,6 +611,13 @@ def review_sentiment_classifier(spark, root):
     return train_and_predict(train, test.dropDuplicates(["review_id"]))
 
 
+def predict_flight_yield(spark, root):
+    """Yield of the flights since the cutoff, predicted from earlier flights and from what is planned."""
+    from skyvault.operators.yield_model import planned_flights, predict_yield
+    wh = _wh(spark, root)
+    return predict_yield(planned_flights(wh.flight_base(), wh.stg("routes")))
+
+
 # ------------------------------------------------------------------ streams
 def stream_booking_revenue(spark, root):
     from skyvault.streaming.jobs import booking_revenue

@@ -37,10 +37,12 @@ def _run(query_builder, checkpoint: str):
     q.awaitTermination()
 
 
-def _replace_keys(old: DataFrame | None, new: DataFrame, key: str) -> DataFrame:
+def _replace_keys(old: DataFrame | None, new: DataFrame, key: str, touched: DataFrame | None = None) -> DataFrame:
+    """``old`` with the rows of all ``touched`` keys (by default those of ``new``) replaced by the rows of ``new``."""
     if old is None:
         return new
-    return old.join(new.select(key).distinct(), key, "left_anti").unionByName(new.select(*old.columns))
+    touched = (new if touched is None else touched).select(F.col(key).alias("touched")).distinct()
+    return old.join(touched, F.col(key).eqNullSafe(F.col("touched")), "left_anti").unionByName(new.select(*old.columns))
 
 
 # ------------------------------------------------------------------ booking revenue
@@ -78,7 +80,8 @@ def booking_revenue(spark: SparkSession, source_root: str, work_dir: str | None
         if old is not None:
             hit = hit.union(old.join(touched, "booking_id", "left_semi").select("flight_id"))
         agg = flight_revenue(cur.join(hit.distinct(), "flight_id", "left_semi"))
-        flights.write(epoch, _replace_keys(flights.read_before(epoch), agg, "flight_id"))
+        # A flight whose last booking moved away is in hit but not in agg, so its row goes.
+        flights.write(epoch, _replace_keys(flights.read_before(epoch), agg, "flight_id", hit))
 
     src = stream_raw(spark, source_root, "bookings")
     _run(src.writeStream.foreachBatch(process), os.path.join(work_dir, "checkpoint"))
