@@ -23,18 +23,33 @@ from skyvault.llm.shared import add_columns, keep, map_batches
 from skyvault.llm.textarrays import ALPHANUMERIC, Words, find_words, ranges, texts
 
 BLOCK_WINDOWS = 200_000
+BLOCK_CANDIDATES = 1_000_000
 _FILTER_BITS = 20
 
 
 @dataclass
 class Windows:
-    """Windows of benchmark items, sorted by their rarest word."""
+    """Distinct windows of benchmark items, sorted by their rarest word."""
 
     words: np.ndarray    # a row of word hashes for each window, filled up with zeros
     size: np.ndarray     # number of words
-    item: np.ndarray     # index into names
+    item: np.ndarray     # index into names, for the items of each window in turn
     names: list[str]
 
+    def __post_init__(self) -> None:
+        """Join equal windows, so that a repetitive item or a phrase of many items is looked for once."""
+        both = np.column_stack([self.size.astype(np.uint64), self.words])
+        distinct, window = np.unique(both, axis=0, return_inverse=True)
+        pairs = np.unique(np.column_stack([window.ravel(), self.item]), axis=0)
+        self.size, self.words, self.item = distinct[:, 0].astype(np.int64), distinct[:, 1:], pairs[:, 1]
+        self.first_item = np.searchsorted(pairs[:, 0], np.arange(len(distinct)))
+        self.n_items = np.bincount(pairs[:, 0], minlength=len(distinct))
+
+    def items_of(self, window: np.ndarray) -> set[str]:
+        """Names of the items that hold any of the windows."""
+        window = np.unique(window)
+        return {self.names[i] for i in np.unique(self.item[ranges(self.first_item[window], self.n_items[window])])}
+
     def order_by_rarity(self, counts: dict[int, int]) -> None:
         known = np.array(sorted(counts), dtype=np.uint64)
         number = np.array([counts[int(k)] for k in known] + [0])
@@ -44,17 +59,32 @@ class Windows:
         offset = n.argmin(axis=1)
         rarest = self.words[np.arange(len(offset)), offset]
         by = np.argsort(rarest, kind="stable")
-        self.words, self.size, self.item = self.words[by], self.size[by], self.item[by]
+        self.words, self.size = self.words[by], self.size[by]
+        self.first_item, self.n_items = self.first_item[by], self.n_items[by]
         self.offset, self.rarest = offset[by], rarest[by]
         self.maybe = np.zeros(1 << _FILTER_BITS, dtype=bool)
         self.maybe[self.rarest & np.uint64((1 << _FILTER_BITS) - 1)] = True
 
     def found_in(self, w: Words) -> tuple[np.ndarray, np.ndarray]:
-        """Index and first word of each occurrence of a window in the texts of ``w``."""
+        """Index and first word of each occurrence of a window in the texts of ``w``.
+
+        Rare words that begin many candidates are checked in parts of bounded size. What remains is small: at most one
+        window of each length can begin at a word.
+        """
         at = np.flatnonzero(self.maybe[w.hash & np.uint64((1 << _FILTER_BITS) - 1)])
         low, high = (np.searchsorted(self.rarest, w.hash[at], side) for side in ("left", "right"))
-        window = ranges(low, high - low)
-        at = np.repeat(at, high - low)
+        at, low, number = at[high > low], low[high > low], (high - low)[high > low]
+        total = np.cumsum(number)
+        cuts = np.searchsorted(total, np.arange(BLOCK_CANDIDATES, total[-1] if len(total) else 0, BLOCK_CANDIDATES))
+        edges = np.unique([0, *cuts, len(at)])
+        parts = [self._confirmed(w, at[a:b], low[a:b], number[a:b]) for a, b in zip(edges[:-1], edges[1:], strict=True)]
+        none = np.zeros(0, dtype=np.int64)
+        return np.concatenate([none, *(p[0] for p in parts)]), np.concatenate([none, *(p[1] for p in parts)])
+
+    def _confirmed(self, w: Words, at: np.ndarray, low: np.ndarray, number: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The occurrences among ``number`` windows from ``low`` on, whose rarest word is the one at ``at``."""
+        window = ranges(low, number)
+        at = np.repeat(at, number)
         start = at - self.offset[window]
         doc = np.searchsorted(w.first, at, side="right") - 1
         fits = (start >= w.first[doc]) & (start + self.size[window] <= w.first[doc + 1])
@@ -136,7 +166,7 @@ def _match(windows: Windows):
                 hit = np.diff((np.cumsum(change) > 0).astype(np.int8), prepend=0)
                 spans.append([{"start": a, "end": b} for a, b in
                               zip(np.flatnonzero(hit > 0).tolist(), np.flatnonzero(hit < 0).tolist(), strict=True)])
-                names.append(sorted({*(known[at + i] or []), *(windows.names[k] for k in np.unique(windows.item[window[own]]))}))
+                names.append(sorted({*(known[at + i] or []), *windows.items_of(window[own])}))
         return {"n_words": pa.array(number, pa.int64()), "items": pa.array(names, pa.list_(pa.string())),
                 "hit_spans": pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))}
     return run

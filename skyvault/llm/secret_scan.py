@@ -11,6 +11,7 @@ Only column functions are used.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -41,19 +42,27 @@ RULES = (
     Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]+-----END [A-Z ]*PRIVATE KEY-----"),
 )
 _SPANS = "array<struct<version: string, start: bigint, end: bigint>>"
+_PART = 64
+
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, also where lambdas refer to it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
 def _spans(text: Column, rule: Rule) -> Column:
     """Code-point spans of a rule's matches, leftmost first and without overlap.
 
-    The text between matches and the matches alternate; adding up their lengths gives the positions.
+    The text between matches and the matches alternate; adding up their lengths gives the positions. An aggregate copies its
+    state at every step, so the matches are added up in parts, from where each part begins: the time grows with their number,
+    not with its square.
     """
     between, found = F.split(text, rule.pattern, -1), F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(0))
     measured = F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(rule.group)) if rule.group else found
     pieces = F.zip_with(F.slice(between, 1, F.size(found)), F.arrays_zip(found.alias("found"), measured.alias("measured")),
                         lambda b, m: F.struct(F.length(b).alias("gap"), F.length(m["found"]).alias("size"),
                                               F.length(m["measured"]).alias("measured")))
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(_SPANS).alias("spans"))
+    zero = F.lit(0).cast("long")
 
     def step(acc: Column, p: Column) -> Column:
         begin, end = acc["at"] + p["gap"], acc["at"] + p["gap"] + p["size"]
@@ -61,7 +70,16 @@ def _spans(text: Column, rule: Rule) -> Column:
         return F.struct(end.alias("at"), F.when(p["measured"] >= rule.least, F.concat(acc["spans"], F.array(span)))
                         .otherwise(acc["spans"]).alias("spans"))
 
-    return F.when(text.rlike(rule.pattern), F.aggregate(pieces, start, step)["spans"]).otherwise(F.array().cast(_SPANS))
+    def from_parts(parts: Column) -> Column:
+        lengths = F.transform(parts, lambda part: F.aggregate(part, zero, lambda n, p: n + p["gap"] + p["size"]))
+        begins = F.aggregate(lengths, F.array(zero), lambda acc, n: F.concat(acc, F.array(F.element_at(acc, -1) + n)))
+        return F.flatten(F.zip_with(parts, F.slice(begins, 1, F.size(parts)), lambda part, at: F.aggregate(
+            part, F.struct(at.alias("at"), F.array().cast(_SPANS).alias("spans")), step)["spans"]))
+
+    def in_parts(p: Column) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.size(p), F.lit(_PART)), lambda i: F.slice(p, i, _PART))
+
+    return F.when(text.rlike(rule.pattern), _with(_with(pieces, in_parts), from_parts)).otherwise(F.array().cast(_SPANS))
 
 
 def _address(text: Column) -> Column:
@@ -100,13 +118,18 @@ def find_secrets(docs: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES)
     todo.select("blob", F.col("todo").alias("versions"), found.alias("spans")).write.mode("append").parquet(ledger)
 
     order = F.create_map(*[x for i, r in enumerate(rules) for x in (F.lit(r.version), F.lit(i))])
-    kind = F.create_map(*[x for r in rules for x in (F.lit(r.version), F.lit(r.kind))])
+    kinds = F.array(*[F.lit(r.kind) for r in rules])
     current = F.filter("spans", lambda s: F.array_contains(versions, s["version"]))
-    named = F.transform(current, lambda s: F.struct(s["start"].alias("start"), order[s["version"]].alias("kind_order"),
-                                                    s["end"].alias("end"), kind[s["version"]].alias("kind")))
-    findings = (_read_ledger(docs, ledger).where(F.size("spans") > 0).select("blob", named.alias("secrets"))
-                .groupBy("blob").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("secrets")))).alias("secrets"))
-                .select("blob", "secrets", spread_key("blob").alias("k")))
+    # Spans of a content that was scanned twice are told apart as text, which Spark does by hash; structs it compares in pairs.
+    coded = F.transform(current, lambda s: F.concat_ws(":", s["start"], order[s["version"]], s["end"]))
+
+    def named(code: Column) -> Column:
+        start, kind_order, end = (F.split_part(code, F.lit(":"), F.lit(i)).cast(t) for i, t in ((1, "long"), (2, "int"), (3, "long")))
+        return F.struct(start.alias("start"), kind_order.alias("kind_order"), end.alias("end"), F.get(kinds, kind_order).alias("kind"))
+
+    findings = (_read_ledger(docs, ledger).where(F.size("spans") > 0).select("blob", coded.alias("secrets"))
+                .groupBy("blob").agg(F.array_distinct(F.flatten(F.collect_list("secrets"))).alias("secrets"))
+                .select("blob", F.array_sort(F.transform("secrets", named)).alias("secrets"), spread_key("blob").alias("k")))
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c.lower() != "secrets"]).alias("row"),
                        _address(text).alias("blob"))
     none = F.array().cast("array<struct<start: bigint, kind_order: int, end: bigint, kind: string>>")

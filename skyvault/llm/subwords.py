@@ -25,6 +25,7 @@ from skyvault.llm.textarrays import ranges
 
 MARK = "▁"    # SentencePiece's sign for a space
 BLOCK_CHARS = 4_000_000
+KNOWN_PAIRS = 300_000
 _NEVER = float("-inf")
 _WORDS = re.compile(f"{MARK}+[^{MARK}]*|[^{MARK}]+")
 
@@ -54,8 +55,9 @@ class Pieces:
         # Merge priorities are 0, -1, -2 ...; log probabilities aren't whole numbers.
         self.unigram = any(s != int(s) for s in scores) if unigram is None else unigram
         self.unknown_score = min(scores, default=0.0) - 10
-        # Pairs looked at so far; at most as many as neighbouring pieces of real words.
+        # Pairs looked at lately; forgotten when there are KNOWN_PAIRS of them.
         self.stays: defaultdict[str, dict[str, bool]] = defaultdict(dict)
+        self.n_stays = 0
         value = {i: bytes([b]) for b, i in self.byte.items()} | {self.unknown: " ⁇ ".encode()}
         value |= dict.fromkeys((m.bos_id(), m.eos_id(), m.pad_id()), b"")
         shown = [value.get(i, self.text[i].replace(MARK, " ").encode()) for i in range(n)]
@@ -81,7 +83,11 @@ class Pieces:
     def pair_stays(self, left: str, right: str) -> bool:
         """Whether merging leaves ``left`` and ``right`` apart and whole."""
         got = self.merged(left + right) == ([left, right] if left else [right])
+        if self.n_stays >= KNOWN_PAIRS:
+            self.stays.clear()
+            self.n_stays = 0
         self.stays[left][right] = got
+        self.n_stays += 1
         return got
 
     def encode_words(self, words: Iterable[str]) -> dict[str, list[int]]:
