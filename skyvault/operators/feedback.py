@@ -21,6 +21,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,6 +32,7 @@ from skyvault.session import ship_package
 DEFAULT_DIM = 1024
 DEFAULT_MODEL = "hashing-1024"
 _TOKEN_RE = re.compile(r"[^\W_]+")
+_FOUND = pa.schema([("query", pa.string()), ("doc_id", pa.string()), ("doc_type", pa.string()), ("score", pa.float64())])
 
 Encoder = Callable[[Sequence[str], str], np.ndarray]
 
@@ -145,11 +147,13 @@ def _round6(x: np.ndarray) -> np.ndarray:
 
 
 def search(store: DataFrame, queries: Sequence[str], top_k: int = 5, encoder: Encoder | None = None,
-           vector_col: str = "vector") -> DataFrame:
+           vector_col: str = "vector", sharing: bool = False) -> DataFrame:
     """Exact cosine top-k per query over every stored vector (ties by doc_id, no score floor).
 
     The query list is a request parameter (a handful of texts), so its
     vectors are encoded once and shipped to every task with the closure.
+    With ``sharing`` only documents count that have a component other than 0
+    where the query has one.
     """
     ship_package(store.sparkSession)
     enc = encoder or HashingEncoder()
@@ -158,30 +162,32 @@ def search(store: DataFrame, queries: Sequence[str], top_k: int = 5, encoder: En
     qlist = list(queries)
     schema = "query string, doc_id string, doc_type string, score double"
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def best_of(rows: pa.RecordBatch) -> Iterator[pd.DataFrame]:
+        m = rows["vector"].flatten().to_numpy(zero_copy_only=False).reshape(rows.num_rows, -1).astype(np.float64)
+        dn = np.linalg.norm(m, axis=1)
+        with np.errstate(divide="ignore", invalid="ignore"):
+            cos = _round6(m @ qv.T / np.outer(dn, qn))
+        docs = rows.select(["doc_id", "doc_type"]).to_pandas()
+        for j, q in enumerate(qlist):
+            ok = (dn > 0) & (qn[j] > 0)
+            if sharing:
+                ok &= (m[:, np.flatnonzero(qv[j])] != 0).any(axis=1)
+            part = docs[ok].assign(query=q, score=cos[ok, j])
+            yield part.sort_values(["score", "doc_id"], ascending=[False, True]).head(top_k)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         best: list[pd.DataFrame] = []
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            m = np.stack(pdf[vector_col].to_numpy()).astype(np.float64)
-            dn = np.linalg.norm(m, axis=1)
-            dots = m @ qv.T
-            with np.errstate(divide="ignore", invalid="ignore"):
-                cos = dots / np.outer(dn, qn)
-            cos = _round6(cos)
-            for j, q in enumerate(qlist):
-                ok = (dn > 0) & (qn[j] > 0)
-                if not ok.any():
-                    continue
-                part = pd.DataFrame({"query": q, "doc_id": pdf["doc_id"].to_numpy()[ok],
-                                     "doc_type": pdf["doc_type"].to_numpy()[ok], "score": cos[ok, j]})
-                best.append(part.sort_values(["score", "doc_id"], ascending=[False, True]).head(top_k))
-            if len(best) > 64:
-                best = [_topk_per_query(pd.concat(best), top_k)]
+        for batch in batches:
+            # Vectors are widened a block at a time, so a task's memory doesn't follow the size of its batches.
+            for i in range(0, batch.num_rows, 1024):
+                best += best_of(batch.slice(i, 1024))
+                if len(best) > 64:
+                    best = [_topk_per_query(pd.concat(best), top_k)]
         if best:
-            yield _topk_per_query(pd.concat(best), top_k)
+            found = _topk_per_query(pd.concat(best), top_k)[["query", "doc_id", "doc_type", "score"]]
+            yield pa.RecordBatch.from_pandas(found, _FOUND, preserve_index=False)
 
-    scored = store.select("doc_id", "doc_type", vector_col).mapInPandas(score, schema)
+    scored = store.select("doc_id", "doc_type", F.col(vector_col).alias("vector")).mapInArrow(score, schema)
     w = Window.partitionBy("query").orderBy(F.col("score").desc(), F.col("doc_id").asc())
     return (scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top_k)
             .select("query", F.col("rank").cast("int"), "doc_id", "doc_type", "score"))
@@ -221,27 +227,9 @@ def similar_documents(store: DataFrame, probe_doc_id, k: int = 3) -> DataFrame:
 def approximate_search(store: DataFrame, queries: Sequence[str], top_k: int = 5, encoder: Encoder | None = None) -> DataFrame:
     """Top-k among the documents that share a hashed-token bucket with the query, however common the bucket is.
 
-    Only the query's own buckets are read from each vector; the candidates are then rescored exactly.
+    Candidates are scored exactly where they are found, in one pass over the store: no vector leaves its task.
     """
-    spark = store.sparkSession
-    enc = encoder or HashingEncoder()
-    qv = np.asarray(enc(list(queries), "query"), dtype=np.float64)
-    buckets = spark.createDataFrame([(q, np.flatnonzero(qv[i]).tolist()) for i, q in enumerate(queries)],
-                                    "query string, buckets array<int>")
-    cand = (store.select("doc_id", "vector").crossJoin(F.broadcast(buckets))
-            .where(F.exists("buckets", lambda b: F.get("vector", b) != 0)).select("query", "doc_id"))
-    return _rescore(store, cand, queries, qv, top_k)
-
-
-def _rescore(store: DataFrame, cand: DataFrame, queries: Sequence[str], qv: np.ndarray, top_k: int) -> DataFrame:
-    spark = store.sparkSession
-    qvec = spark.createDataFrame([(q, [float(x) for x in qv[i]]) for i, q in enumerate(queries)],
-                                 "query string, _qvec array<double>")
-    j = cand.join(store.select("doc_id", "doc_type", "vector"), "doc_id").join(F.broadcast(qvec), "query")
-    scored = j.select("query", "doc_id", "doc_type", rnd(cosine_expr("vector", "_qvec"), 6).alias("score"))
-    w = Window.partitionBy("query").orderBy(F.col("score").desc(), F.col("doc_id").asc())
-    return (scored.where(F.col("score").isNotNull()).withColumn("rank", F.row_number().over(w))
-            .where(F.col("rank") <= top_k).select("query", F.col("rank").cast("int"), "doc_id", "doc_type", "score"))
+    return search(store, queries, top_k, encoder, sharing=True)
 
 
 DEFAULT_QUERIES = ("bagage perdu", "refund after cancellation", "retard sans information")

@@ -78,3 +78,13 @@ def test_vault_layer_has_every_link_and_satellite(spark, small):
     written = {r.table_name: r.row_count for r in build_warehouse(spark, small, layers=["vault"]).collect()}
     assert written == counted and len(counted) == 14
     assert {n: counted.get(n) for n in names} == {n: getattr(Q, n)(spark, small).count() for n in names}
+
+
+def test_search_by_common_words_moves_no_vectors(spark):
+    from skyvault.operators.feedback import approximate_search
+    # Made-up vectors of more documents than are compared at a time; every third shares the query's only component.
+    rows = [(f"{i:05d}", "review", [float(i % 3 == 0), 1.0 + i % 7]) for i in range(3000)]
+    store = spark.createDataFrame(rows, "doc_id string, doc_type string, vector array<float>").coalesce(1)
+    found = approximate_search(store, ["q"], 4, lambda texts, mode: [[1.0, 0.0]])
+    assert [(r.doc_id, r.score) for r in found.orderBy("rank").collect()] == [(f"{i:05d}", 0.707107) for i in (0, 21, 42, 63)]
+    assert "Join" not in found._jdf.queryExecution().toString()
