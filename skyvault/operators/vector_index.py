@@ -4,6 +4,9 @@ A vector's signature has one bit for each hyperplane (Charikar, 2002). The index
 partitioned by signature. A search visits, in every table, the folders that its query is nearest to: first the query's own, then
 those across the planes that it lies closest to (Lv et al., 2007). Spark reads no other folder. All vectors found there are compared
 exactly, and a search without a limit on visits reads one whole table, which makes it exact.
+
+An index of texts can keep the texts in its folders instead of their vectors, which take many times their room, and encodes them
+again when it compares them.
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skyvault.operators.feedback import Encoder, search
+from skyvault.operators.feedback import Encoder, encode_column, search
 from skyvault.session import ship_package
 
 
@@ -27,13 +30,17 @@ def bits_for(n_vectors: int, per_folder: int = 20_000) -> int:
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """An index of vectors with ``size`` components in the folder ``path``, in ``tables`` copies with 2**``bits`` folders each."""
+    """An index of vectors with ``size`` components in the folder ``path``, in ``tables`` copies with 2**``bits`` folders each.
+
+    With ``text_col`` the folders hold that column, from which a search's encoder must give the vectors that were added.
+    """
 
     path: str
     size: int
     bits: int = 8
     tables: int = 4
     seed: int = 7
+    text_col: str | None = None
 
     def planes(self) -> np.ndarray:
         """Normal vectors of each table's hyperplanes: tables x bits x size."""
@@ -42,22 +49,26 @@ class VectorIndex:
     def append(self, store: DataFrame) -> None:
         """Add the rows of ``store`` (doc_id, doc_type, vector); those without a vector of the right size are left out."""
         ship_package(store.sparkSession)
-        planes, powers = self.planes(), 1 << np.arange(self.bits)
+        planes, powers, size = self.planes(), 1 << np.arange(self.bits), self.size
 
         @F.pandas_udf("array<int>")
         def signatures(vectors: pd.Series) -> pd.Series:
-            if not len(vectors):
-                return pd.Series([], dtype=object)
-            sides = np.einsum("ni,tbi->ntb", np.stack(vectors.to_numpy()), planes, optimize=True) > 0
-            return pd.Series(list((sides @ powers).astype(np.int32)))
-
-        signed = store.where(F.size("vector") == self.size).select("doc_id", "doc_type", "vector", signatures("vector").alias("all"))
-        copies = signed.select("doc_id", "doc_type", "vector", F.posexplode("all").alias("copy", "signature"))
+            found = pd.Series([None] * len(vectors), dtype=object)
+            fits = np.flatnonzero([v is not None and len(v) == size for v in vectors])
+            for some in np.split(fits, range(1024, len(fits), 1024)):
+                if len(some):
+                    sides = np.einsum("ni,tbi->ntb", np.stack(vectors.iloc[some].to_numpy()), planes, optimize=True) > 0
+                    found.iloc[some] = pd.Series(list((sides @ powers).astype(np.int32)), index=some)
+            return found
+
+        kept = ["doc_id", "doc_type", self.text_col or "vector"]
+        copies = store.select(*kept, signatures("vector").alias("all")).select(*kept, F.posexplode("all").alias("copy", "signature"))
         # Spark splits a folder that holds a large part of all vectors over several tasks and files.
         copies.hint("rebalance", "copy", "signature").write.mode("append").partitionBy("copy", "signature").parquet(self.path)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        described = "doc_id string, doc_type string, vector array<float>, copy int, signature int"
+        held = f"`{self.text_col}` string" if self.text_col else "vector array<float>"
+        described = f"doc_id string, doc_type string, {held}, copy int, signature int"
         return spark.read.schema(described).parquet(self.path)
 
     def nearest_folders(self, vectors: np.ndarray, visits: int) -> list[list[int]]:
@@ -70,23 +81,29 @@ class VectorIndex:
             found.append(sorted({int(f) for folders in nearest for f in folders}))
         return found
 
-    def neighbours(self, spark: SparkSession, names: Sequence[str], vectors: np.ndarray, top_k: int = 5, visits: int | None = 16) -> DataFrame:
+    def neighbours(self, spark: SparkSession, names: Sequence[str], vectors: np.ndarray, top_k: int = 5, visits: int | None = 16,
+                   encoder: Encoder | None = None) -> DataFrame:
         """query (one of ``names``), rank, doc_id, doc_type and cosine of the nearest documents of each of ``vectors``.
 
         ``visits`` folders of each table are read for each vector, or with None one table as a whole. Ties go to the smaller doc_id.
+        ``encoder`` is needed by an index of texts.
         """
         rows = self.read(spark)
+
+        def compared(rows: DataFrame) -> DataFrame:
+            return encode_column(rows, self.text_col, encoder) if self.text_col else rows
+
         if visits is None:
-            return search(rows.where("copy = 0"), names, top_k, lambda texts, mode: vectors)
+            return search(compared(rows.where("copy = 0")), names, top_k, lambda texts, mode: vectors)
         wanted = F.lit(False)
         for copy, folders in enumerate(self.nearest_folders(vectors, visits)):
             wanted = wanted | ((F.col("copy") == copy) & F.col("signature").isin(folders))
         # A document may come from every table, so the best top_k of them are among this many rows.
-        found = search(rows.where(wanted), names, top_k * self.tables, lambda texts, mode: vectors)
+        found = search(compared(rows.where(wanted)), names, top_k * self.tables, lambda texts, mode: vectors)
         order = Window.partitionBy("query").orderBy(F.col("score").desc(), "doc_id")
         return (found.select("query", "doc_id", "doc_type", "score").distinct().withColumn("rank", F.row_number().over(order))
                 .where(F.col("rank") <= top_k).select("query", F.col("rank").cast("int"), "doc_id", "doc_type", "score"))
 
     def search(self, spark: SparkSession, queries: Sequence[str], encoder: Encoder, top_k: int = 5, visits: int | None = 16) -> DataFrame:
         """The nearest documents of each query text."""
-        return self.neighbours(spark, queries, np.asarray(encoder(list(queries), "query"), dtype=np.float64), top_k, visits)
+        return self.neighbours(spark, queries, np.asarray(encoder(list(queries), "query"), dtype=np.float64), top_k, visits, encoder)

@@ -94,6 +94,17 @@ def test_index_finds_what_an_exact_search_finds(spark, docs, model):
     assert "PartitionFilters: [isnotnull(copy" in plan
 
 
+def test_index_of_texts_finds_the_same_and_stores_no_vectors(spark, docs, model):
+    store, encode = with_sentence_vectors(docs, "doc_id", "text", model), load_encoder(model)
+    by_vector, by_text = (VectorIndex(new_run_dir(spark, "index"), SIZE, bits=5, text_col=c) for c in (None, "text"))
+    for index in (by_vector, by_text):
+        index.append(store)
+    for visits in (4, None):
+        one, two = (i.search(spark, ["bagage perdu", "repas froid"], encode, 10, visits).orderBy("query", "rank").collect() for i in (by_vector, by_text))
+        assert len(one) == 20 and one == two
+    assert "vector" not in spark.read.parquet(by_text.path).columns
+
+
 def test_vectors_of_an_empty_corpus(word_vectors, docs):
     model = fit_sentence_model(word_vectors, docs.limit(0), "text")
     assert model.count() == 16 and with_sentence_vectors(docs.limit(0), "doc_id", "text", model).count() == 0
