@@ -8,6 +8,7 @@ import os
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from skyvault.operators.history import scd2_history
 from skyvault.plans import histories
@@ -96,3 +97,15 @@ def test_upserts_touch_only_their_partitions(spark):
     got = upsert_rows(path, spark.createDataFrame([(3, "new"), (900, "new")], "id long, v string"), "id", parts=32)
     assert {r["id"]: r["v"] for r in got.collect()} == {**dict.fromkeys(range(500), "old"), 3: "new", 900: "new"} and got.count() == 501
     assert len(before.keys() - files(path).keys()) <= 2
+
+
+def test_history_is_shuffled_once_and_sees_conflicts_between_nulls(spark):
+    rows = [("a", "x", None, LOADS[0] - dt.timedelta(days=1))] * 2
+    schema = "k string, checked string, other string, extracted_at timestamp_ntz"
+    staged = spark.createDataFrame(rows, schema).withColumn("_loaded_at", F.lit(1))
+    history = scd2_history(staged, "k", ["checked"], LOADS)
+    assert history.count() == 1
+    assert history._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    swapped = staged.unionByName(staged.select("k", F.col("other").alias("checked"), F.col("checked").alias("other"), "extracted_at", "_loaded_at"))
+    with pytest.raises(Exception, match="two different rows"):
+        scd2_history(swapped, "k", ["checked"], LOADS).collect()
