@@ -195,3 +195,12 @@ def test_salted_left_join_matches_plain_join(spark):
     want = sorted(map(tuple, big.join(small, "customer_id", "left").select("customer_id", "booking_id", "segment")
                       .collect()), key=str)
     assert len(got) == len(rows) and got == want
+
+
+def test_foreign_keys_are_counted_before_they_are_compared(spark):
+    from skyvault.operators.quality import check_relationships
+    child = spark.createDataFrame([("a",), ("b",), ("b",), (None,)], "c string")
+    found = check_relationships(child, "c", spark.createDataFrame([("a",), (None,)], "p string"), "p")
+    assert [tuple(r) for r in found.collect()] == [("b", 2)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join") < plan.index("Aggregate")
