@@ -8,10 +8,10 @@
 * ``loyalty_totals``: running per-customer totals over deduplicated events.
 * ``feedback_vectors``: encode arriving feedback documents and upsert them.
 
-Keyed state (current bookings, history, store) lives in epoch-versioned
-tables keyed by booking, flight, customer or document id; each micro-batch
-only rewrites the keys it touched, and a replayed batch rewrites the same
-version, so restarts never double count.
+Keyed state (current bookings, history) lives in epoch-versioned tables keyed
+by booking, flight or customer id; each micro-batch only rewrites the keys it
+touched, and a replayed batch rewrites the same version, so restarts never
+double count. Documents never change, so each batch adds a folder of its own.
 """
 
 from __future__ import annotations
@@ -28,7 +28,9 @@ from skyvault.operators.feedback import DEFAULT_MODEL, CORPUS_COLUMNS, corpus_fu
 from skyvault.operators.marts import is_active, status_u
 from skyvault.operators.vault import sentiment_signals
 from skyvault.session import DEFAULT_RUN_TS, new_run_dir, ship_package
+from skyvault.sources.files import exists
 from skyvault.sources.raw import stream_raw
+from skyvault.sources.tables import BATCH
 from skyvault.streaming.tables import EpochTable
 
 
@@ -171,7 +173,7 @@ def feedback_vectors(spark: SparkSession, source_root: str, work_dir: str | None
     """Encode arriving feedback documents and upsert them by doc_id; known documents are not re-encoded."""
     ship_package(spark)
     work_dir = work_dir or new_run_dir(spark, "stream-vectors")
-    store = EpochTable(spark, os.path.join(work_dir, "store"))
+    store = os.path.join(work_dir, "documents")
     empty_c = S.stg_complaint_logs(spark.createDataFrame([], stream_raw(spark, source_root, "complaints").schema), run_ts)
     empty_r = S.stg_reviews(spark.createDataFrame([], stream_raw(spark, source_root, "reviews").schema), run_ts)
     empty_t = S.stg_support_tickets(spark.createDataFrame([], stream_raw(spark, source_root, "support_tickets").schema),
@@ -183,17 +185,19 @@ def feedback_vectors(spark: SparkSession, source_root: str, work_dir: str | None
                       "support_tickets": S.stg_support_tickets}[kind](batch, run_ts)
             c = corpus_full(staged if kind == "complaints" else empty_c, staged if kind == "reviews" else empty_r,
                             staged if kind == "support_tickets" else empty_t)
-            old = store.read()
-            pending = c if old is None else c.join(old.select("doc_id"), "doc_id", "left_anti")
-            docs = embed_documents(pending.dropDuplicates(["doc_id"]), run_ts, model=model)
-            new_epoch = (store.epochs() or [-1])[-1] + 1
-            store.write(new_epoch, _replace_keys(old, docs, "doc_id"))
+            name = f"{kind}-{epoch:09d}"
+            if exists(spark, store):
+                known = spark.read.schema(f"doc_id string, {BATCH} string").parquet(store).where(F.col(BATCH) != name)
+                c = c.join(known.select("doc_id"), "doc_id", "left_anti")
+            docs = embed_documents(c.dropDuplicates(["doc_id"]), run_ts, model=model)
+            # A replayed batch replaces its own folder; vectors of other batches aren't read or written again.
+            docs.write.mode("overwrite").parquet(os.path.join(store, f"{BATCH}={name}"))
         return process
 
     for kind in ("complaints", "reviews", "support_tickets"):
         src = stream_raw(spark, source_root, kind)
         _run(src.writeStream.foreachBatch(sink(kind)), os.path.join(work_dir, f"checkpoint-{kind}"))
-    return store.read()
+    return spark.read.parquet(store).drop(BATCH)
 
 
 __all__ = ["booking_revenue", "booking_history", "flight_sentiment", "loyalty_totals", "feedback_vectors",
