@@ -59,6 +59,13 @@ def test_a_load_adds_files_and_changes_none(spark, staged):
     assert before.items() < after.items() and all("load=20250501" in f for f in after.keys() - before.keys())
 
 
+def test_versions_opened_and_closed_together_are_stored_once(spark, staged):
+    store = HistoryStore(spark, new_run_dir(spark, "history"))
+    history = store.apply(staged, "k", ["checked"], LOADS)
+    assert history.where("valid_to is not null").count() > 0 and not any("change=closed" in f for f in files(store.path))
+    assert "Exchange" not in history._jdf.queryExecution().executedPlan().toString()
+
+
 def test_a_stopped_load_leaves_no_trace_and_is_done_again(spark, staged, monkeypatch):
     store = HistoryStore(spark, new_run_dir(spark, "history"))
     store.apply(staged, "k", ["checked"], LOADS[:3])
