@@ -1,5 +1,6 @@
 """What keeps a task's share of memory and disk small as inputs grow. All rows are made up for the tests."""
 
+from skyvault.operators.current import latest_per_key
 from skyvault.operators.quality import repeated_rows
 
 
@@ -13,3 +14,11 @@ def test_repeated_long_values_are_compared_by_their_md5(spark):
     found = repeated_rows(df, "k")
     assert found.first()["failures"] == 7 and "md5" in _plan(found)
     assert repeated_rows(df.where("k = 'y'"), "k").first()["failures"] is None
+
+
+def test_current_rows_are_sorted_after_the_shuffle(spark):
+    df = spark.range(100).selectExpr("id % 10 as k", "id as extracted_at")
+    current = latest_per_key(df, "k")
+    assert sorted(r["extracted_at"] for r in current.collect()) == [*range(90, 100)]
+    above, below = _plan(latest_per_key(df, "k")).split("Exchange")
+    assert "Sort" in above and "Sort" not in below
