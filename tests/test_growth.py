@@ -2,6 +2,7 @@
 
 from skyvault.operators.current import latest_per_key
 from skyvault.operators.quality import repeated_rows
+from skyvault.session import INPUT_PER_PARTITION, fit_shuffles
 
 
 def _plan(df) -> str:
@@ -22,3 +23,18 @@ def test_current_rows_are_sorted_after_the_shuffle(spark):
     assert sorted(r["extracted_at"] for r in current.collect()) == [*range(90, 100)]
     above, below = _plan(latest_per_key(df, "k")).split("Exchange")
     assert "Sort" in above and "Sort" not in below
+
+
+def test_shuffles_get_more_partitions_with_larger_inputs(spark):
+    names = ["spark.sql.adaptive.coalescePartitions.initialPartitionNum", "spark.sql.adaptive.advisoryPartitionSizeInBytes"]
+    before = {n: spark.conf.get(n, None) for n in names}
+    try:
+        for size, wanted in ((5000, 5000), (10, 5000), (7000, 7000)):
+            fit_shuffles(spark, size * INPUT_PER_PARTITION)
+            assert spark.conf.get(names[0]) == str(wanted)
+        spark.conf.set(names[1], "32m")
+        fit_shuffles(spark, 0)
+        assert spark.conf.get(names[1]) == "32m"
+    finally:
+        for n, v in before.items():
+            spark.conf.unset(n) if v is None else spark.conf.set(n, v)
