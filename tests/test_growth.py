@@ -1,8 +1,12 @@
 """What keeps a task's share of memory and disk small as inputs grow. All rows are made up for the tests."""
 
+import os
+
 from skyvault.operators.current import latest_per_key
 from skyvault.operators.quality import repeated_rows
-from skyvault.session import INPUT_PER_PARTITION, fit_shuffles
+from skyvault.plans.jobs import publish_semantic_layer
+from skyvault.session import INPUT_PER_PARTITION, fit_shuffles, new_run_dir
+from skyvault.sources.files import exists
 
 
 def _plan(df) -> str:
@@ -38,3 +42,9 @@ def test_shuffles_get_more_partitions_with_larger_inputs(spark):
     finally:
         for n, v in before.items():
             spark.conf.unset(n) if v is None else spark.conf.set(n, v)
+
+
+def test_labels_read_stored_facts(spark, small):
+    out = new_run_dir(spark, "semantic")
+    publish_semantic_layer(spark, small, out)
+    assert all(exists(spark, os.path.join(out, "marts", t, "_SUCCESS")) for t in ("fact_flights", "fact_bookings", "dim_customers"))
