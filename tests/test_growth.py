@@ -4,8 +4,8 @@ import os
 
 from skyvault.operators.current import latest_per_key
 from skyvault.operators.quality import repeated_rows
-from skyvault.plans.jobs import publish_semantic_layer
-from skyvault.session import INPUT_PER_PARTITION, fit_shuffles, new_run_dir
+from skyvault.plans.jobs import PersistingKeep, publish_semantic_layer
+from skyvault.session import DEFAULT_RUN_TS, INPUT_PER_PARTITION, fit_shuffles, new_run_dir
 from skyvault.sources.files import exists
 
 
@@ -48,3 +48,9 @@ def test_labels_read_stored_facts(spark, small):
     out = new_run_dir(spark, "semantic")
     publish_semantic_layer(spark, small, out)
     assert all(exists(spark, os.path.join(out, "marts", t, "_SUCCESS")) for t in ("fact_flights", "fact_bookings", "dim_customers"))
+
+
+def test_built_tables_are_compressed_with_zstd(spark):
+    out = new_run_dir(spark, "build")
+    PersistingKeep(spark, out, "vault", DEFAULT_RUN_TS).write("vault", "hub", spark.range(3))
+    assert all(f.endswith(".zstd.parquet") for f in os.listdir(os.path.join(out.removeprefix("file:"), "vault", "hub")) if f.startswith("part-"))
