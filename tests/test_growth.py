@@ -2,9 +2,11 @@
 
 import os
 
+import pytest
+
 from skyvault.operators.current import latest_per_key
 from skyvault.operators.quality import repeated_rows
-from skyvault.plans.jobs import PersistingKeep, publish_semantic_layer
+from skyvault.plans.jobs import PersistingKeep, build_warehouse, publish_semantic_layer
 from skyvault.session import DEFAULT_RUN_TS, INPUT_PER_PARTITION, fit_shuffles, new_run_dir
 from skyvault.sources.files import exists
 
@@ -54,3 +56,16 @@ def test_built_tables_are_compressed_with_zstd(spark):
     out = new_run_dir(spark, "build")
     PersistingKeep(spark, out, "vault", DEFAULT_RUN_TS).write("vault", "hub", spark.range(3))
     assert all(f.endswith(".zstd.parquet") for f in os.listdir(os.path.join(out.removeprefix("file:"), "vault", "hub")) if f.startswith("part-"))
+
+
+def test_builds_drop_the_shuffle_files_of_finished_queries(spark, small):
+    name, seen = "spark.sql.classic.shuffleDependency.fileCleanup.enabled", []
+    before = spark.conf.get(name, None)
+
+    def stop(layer, table):
+        seen.append(spark.conf.get(name, None))
+        raise InterruptedError
+
+    with pytest.raises(InterruptedError):
+        build_warehouse(spark, small, layers=["staging"], on_table=stop)
+    assert set(seen) == {"true"} and spark.conf.get(name, None) == before
