@@ -69,3 +69,10 @@ def test_builds_drop_the_shuffle_files_of_finished_queries(spark, small):
     with pytest.raises(InterruptedError):
         build_warehouse(spark, small, layers=["staging"], on_table=stop)
     assert set(seen) == {"true"} and spark.conf.get(name, None) == before
+
+
+def test_values_of_unique_columns_are_counted_after_the_shuffle(spark):
+    df = spark.range(100).selectExpr("string(id % 60) as k")
+    found = repeated_rows(df, "k")
+    assert found.first()["failures"] == 80
+    assert "Aggregate" not in _plan(found).split("Exchange hashpartitioning")[-1]
