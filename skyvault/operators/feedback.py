@@ -107,16 +107,21 @@ def embed_text_expr():
 
 
 # ------------------------------------------------------------------ encoding
+def vector_array(m: np.ndarray) -> pa.ListArray:
+    """The rows of a float matrix as an Arrow column over the same memory; as Python numbers they would take many times as much."""
+    m = np.ascontiguousarray(m, dtype=np.float32)
+    return pa.ListArray.from_arrays(pa.array(np.arange(len(m) + 1, dtype=np.int32) * np.int32(m.shape[1])), pa.array(m.ravel()))
+
+
 def encode_column(df: DataFrame, text_col: str, encoder: Encoder | None = None, out_col: str = "vector",
                   mode: str = "document") -> DataFrame:
     """Add an ``array<float>`` vector column computed by ``encoder`` in Arrow batches."""
     ship_package(df.sparkSession)
     enc = encoder or HashingEncoder()
 
-    @F.pandas_udf(T.ArrayType(T.FloatType()))
-    def _encode(texts: pd.Series) -> pd.Series:
-        m = enc(texts.fillna("").tolist(), mode)
-        return pd.Series(list(m))
+    @F.arrow_udf(T.ArrayType(T.FloatType()))
+    def _encode(texts: pa.Array) -> pa.Array:
+        return vector_array(enc([t or "" for t in texts.to_pylist()], mode))
 
     return df.withColumn(out_col, _encode(F.col(text_col)))
 

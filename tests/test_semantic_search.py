@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from skyvault.operators.feedback import search
+from skyvault.operators.feedback import search, vector_array
 from skyvault.operators.sentence_vectors import fit_sentence_model, load_encoder, with_sentence_vectors
 from skyvault.operators.vector_index import VectorIndex
 from skyvault.session import new_run_dir
@@ -108,3 +108,10 @@ def test_index_of_texts_finds_the_same_and_stores_no_vectors(spark, docs, model)
 def test_vectors_of_an_empty_corpus(word_vectors, docs):
     model = fit_sentence_model(word_vectors, docs.limit(0), "text")
     assert model.count() == 16 and with_sentence_vectors(docs.limit(0), "doc_id", "text", model).count() == 0
+
+
+def test_vectors_stay_in_the_memory_of_their_matrix():
+    m = np.arange(6, dtype=np.float32).reshape(2, 3)
+    column = vector_array(m)
+    assert column.to_pylist() == m.tolist() and column.values.buffers()[1].address == m.ctypes.data
+    assert vector_array(np.zeros((0, 3))).to_pylist() == []
