@@ -72,6 +72,20 @@ def test_as_of_lookup(spark):
     assert got[("A", T2)] == new_a
 
 
+def test_as_of_lookup_searches_periods_instead_of_instants(spark):
+    """Gaps, overlaps, ties, a null key, a version without a start, and a key with more changes than there are instants."""
+    rows = [("gap", T1, T2, "g1"), ("gap", T3, None, "g2"), ("over", T1, None, "o1"), ("over", T2, T3, "o2"), ("tie", T1, None, "x"),
+            ("tie", T1, None, "y"), (None, T2, None, "n"), ("no start", None, None, "s")]
+    rows += [("busy", T1 + dt.timedelta(days=i), T1 + dt.timedelta(days=i + 1), f"b{i:02}") for i in range(40)]
+    times = [T1 - dt.timedelta(days=1), T1, T2, T2 + dt.timedelta(days=3), T3]
+    history = spark.createDataFrame(rows, "k string, valid_from timestamp_ntz, valid_to timestamp_ntz, version_id string")
+    found = H.as_of_lookup(history, "k", spark.createDataFrame([(t,) for t in [*times, T1, None]], "as_of timestamp_ntz"))
+    assert sorted(map(tuple, found.collect()), key=str) == sorted([
+        (key, t, max(((f, i) for k, f, e, i in rows if k == key and f and f <= t and (e is None or e > t)), default=(None, "GHOST"))[1])
+        for key in {r[0] for r in rows} for t in times], key=str)
+    assert "arrays_zip" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_pit_table_matches_every_key_and_instant(spark):
     """Satellites with several open versions of a key, closed ones, ties, and hub keys without any version."""
     sat = "hk string, valid_from timestamp_ntz, valid_to timestamp_ntz, version_id string"
