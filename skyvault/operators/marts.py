build_star_schema: add up the stored booking fact per flight

Symptom: build_star_schema shuffled about seven times the size of its input.
Evidence: Both facts searched all booking extracts for the latest row of each booking, so 4 million rows were parsed and shuffled twice (252 and 127 MB).
Fix: The booking fact is written first, and the flight fact adds up its rows. They are the current bookings of exactly the flights in that fact, so the sums stay the same.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1846 -> 1243 s, shuffle 8.20 -> 6.23 GB, spill 0.00 -> 0.00 GB, read 1.95 -> 1.84 GB, longest task 36 -> 34 s, peak JVM execution memory of a task 738 -> 738 MB; at 6 GB of input CPU 8068 -> 6139 s, shuffle 57.20 -> 45.06 GB, spill 0.00 -> 0.00 GB, read 11.85 -> 11.26 GB, longest task 31 -> 34 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 1631 -> 1252 s, shuffle 8.17 -> 6.13 GB, spill 0.00 -> 0.00 GB, read 1.92 -> 1.81 GB, longest task 33 -> 38 s, peak JVM execution memory of a task 738 -> 738 MB.

@@ -144,17 +144,23 @@ def flight_status_flags(status_col: str = "flight_status"):
             flag(s == "CANCELLED").alias("is_cancelled")]
 
 
-def booking_aggregates_by_flight(current_bookings: DataFrame) -> DataFrame:
-    """Per flight over current bookings: active seats and revenue, ancillary count, no-shows."""
-    act = is_active()
+def booking_aggregates_by_flight(bookings: DataFrame) -> DataFrame:
+    """Per flight over current bookings: active seats and revenue, ancillary count, no-shows.
+
+    ``bookings`` are current rows or the booking fact, which has flags in place of the status.
+    """
+    if "booking_status" in bookings.columns:
+        act, no_show = is_active(), status_u() == "NO SHOW"
+    else:
+        act, no_show = F.col("is_active_booking") == 1, F.col("is_no_show") == 1
     tick, anc = F.col("ticket_price_usd"), F.col("ancillary_revenue_usd")
-    return current_bookings.groupBy("flight_id").agg(
+    return bookings.groupBy("flight_id").agg(
         count_if(act).alias("seats_sold"),
         money_sum(F.when(act, tick)).alias("ticket_revenue_usd"),
         money_sum(F.when(act, anc)).alias("ancillary_revenue_usd"),
         money_sum(F.when(act, tick + anc)).alias("total_revenue_usd"),
         count_if(act & (anc > 0)).alias("bookings_with_ancillary"),
-        count_if(status_u() == "NO SHOW").alias("no_show_count"))
+        count_if(no_show).alias("no_show_count"))
 
 
 def sentiment_by_flight(signals: DataFrame) -> DataFrame:
@@ -168,12 +174,15 @@ def distinct_costs(stg_costs: DataFrame) -> DataFrame:
     return stg_costs.drop("_loaded_at", "_source").dropDuplicates(["flight_id"])
 
 
-def flight_base(current_flights: DataFrame, stg_routes: DataFrame, current_bookings: DataFrame,
+def flight_base(current_flights: DataFrame, stg_routes: DataFrame, bookings: DataFrame,
                 costs: DataFrame, signals: DataFrame) -> DataFrame:
-    """fact_flights plus the operational columns later layers need (delay, aircraft, cost per seat)."""
+    """fact_flights plus the operational columns later layers need (delay, aircraft, cost per seat).
+
+    The booking fact serves as ``bookings`` too: it lacks only those of flights that aren't here either.
+    """
     known = F.broadcast(stg_routes.select("route_id").distinct())
     fl = current_flights.join(known, "route_id", "left_semi")
-    b = booking_aggregates_by_flight(current_bookings)
+    b = booking_aggregates_by_flight(bookings)
     c = costs.select("flight_id", "total_cost_usd", "cost_per_seat_usd")
     s = sentiment_by_flight(signals)
     j = fl.join(b, "flight_id", "left").join(c, "flight_id", "left").join(s, "flight_id", "left")

@@ -260,18 +260,22 @@ def build_star_schema(spark: SparkSession, source_root: str, out_root: str | Non
     """Write the nine mart tables; report rows and active revenue of the two facts."""
     out_root = out_root or new_run_dir(spark, "marts")
     wh = Warehouse(spark, source_root, run_ts=run_ts)
-    parts = []
-    for name, build in LAYER_TABLES["marts"].items():
+    builds, tables = LAYER_TABLES["marts"], {}
+    # Bookings are written first, so that flights add up the stored ones.
+    for name in sorted(builds, key="fact_bookings".__ne__):
+        df = wh.fact_flights(tables["fact_bookings"]) if name == "fact_flights" else builds[name](wh)
         p = os.path.join(out_root, name)
-        build(wh).write.mode("overwrite").parquet(p)
-        t = spark.read.parquet(p)
+        df.write.mode("overwrite").parquet(p)
+        tables[name] = spark.read.parquet(p)
+    parts = []
+    for name in builds:
         if name == "fact_flights":
             rev = F.sum("total_revenue_usd")
         elif name == "fact_bookings":
             rev = F.sum(F.when(F.col("is_active_booking") == 1, F.col("total_revenue_usd")))
         else:
             rev = F.lit(None).cast("double")
-        parts.append(t.agg(F.count(F.lit(1)).alias("row_count"), rev.alias("revenue_total"))
+        parts.append(tables[name].agg(F.count(F.lit(1)).alias("row_count"), rev.alias("revenue_total"))
                      .select(F.lit(name).alias("table_name"), "row_count", "revenue_total"))
     out = parts[0]
     for p in parts[1:]:

@@ -103,12 +103,14 @@ class Warehouse:
                          lambda: M.dim_customers(self.current_customers(), self.age_anchor))
 
     def flight_base(self) -> DataFrame:
-        return self._get("marts", "fact_flights", lambda: M.flight_base(
-            self.current_flights(), self.stg("routes"), self.current_bookings(), self.costs(),
-            self.sentiment_signals()))
+        return self._get("marts", "fact_flights", lambda: self._flight_base(self.current_bookings()))
 
-    def fact_flights(self) -> DataFrame:
-        return M.fact_flights(self.flight_base())
+    def _flight_base(self, bookings: DataFrame) -> DataFrame:
+        return M.flight_base(self.current_flights(), self.stg("routes"), bookings, self.costs(), self.sentiment_signals())
+
+    def fact_flights(self, stored_bookings: DataFrame | None = None) -> DataFrame:
+        """The flight fact. Where a booking fact is stored already, adding up that one spares finding the current bookings again."""
+        return M.fact_flights(self.flight_base() if stored_bookings is None else self._flight_base(stored_bookings))
 
     def fact_bookings_full(self) -> DataFrame:
         return self._get("marts", "fact_bookings", lambda: M.fact_bookings(
