load_source_files: profile loaded columns in small scans

Symptom: load_source_files spilled to disk while it profiled the loaded columns.
Evidence: A profile keeps the different values of all rows that a task reads. Spark packs up to 128 MB of stored files into one task, and their values take many times that in memory.
Fix: The job lets a task read at most 16 MB of files (but whole row groups), so the number of tasks grows with the sources, and the session's setting is restored afterwards. The profile, one row per column, is computed within the job.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1378 -> 1210 s, shuffle 1.24 -> 1.85 GB, spill 0.58 -> 0.00 GB, read 8.69 -> 8.70 GB, longest task 45 -> 16 s, peak JVM execution memory of a task 1711 -> 403 MB; at 6 GB of input CPU 7021 -> 5641 s, shuffle 8.35 -> 11.88 GB, spill 4.10 -> 0.00 GB, read 52.24 -> 52.27 GB, longest task 48 -> 16 s, peak JVM execution memory of a task 1958 -> 436 MB; with hot keys, at 1 GB of input CPU 1415 -> 1150 s, shuffle 1.21 -> 1.81 GB, spill 0.56 -> 0.00 GB, read 8.66 -> 8.66 GB, longest task 48 -> 15 s, peak JVM execution memory of a task 1711 -> 403 MB.

@@ -27,7 +27,7 @@ from skyvault.operators.labels import label_spread
 from skyvault.plans.business_vault import vault_tables
 from skyvault.plans.histories import HistoryStore
 from skyvault.plans.warehouse import HISTORY_SPECS, SNAPSHOT_SPECS, Warehouse, default_loads
-from skyvault.session import DEFAULT_RUN_TS, new_run_dir, short_lived_shuffles
+from skyvault.session import DEFAULT_RUN_TS, new_run_dir, short_lived_shuffles, small_scans
 from skyvault.sources.files import exists, read_text, write_text
 from skyvault.sources.raw import SOURCE_TABLES, read_seed
 from skyvault.sources.sinks import materialize_table
@@ -205,8 +205,11 @@ def _check_layers(spark: SparkSession, source_root: str, out_root: str, run_ts:
 def load_source_files(spark: SparkSession, files_root: str, out_root: str | None = None) -> DataFrame:
     """Write each source of ``<files_root>/<name>`` (text files) as a table, and profile every loaded column."""
     out_root = out_root or new_run_dir(spark, "sources")
-    loaded = {name: materialize_table(read_seed(spark, os.path.join(files_root, name), name), out_root, "sources", name) for name in SOURCE_TABLES}
-    return reduce(DataFrame.unionByName, [Qy.column_profile(df, name) for name, df in loaded.items()])
+    # A profile holds the different values of all that a task reads, many times their size in the files.
+    with small_scans(spark):
+        loaded = {name: materialize_table(read_seed(spark, os.path.join(files_root, name), name), out_root, "sources", name) for name in SOURCE_TABLES}
+        profile = reduce(DataFrame.unionByName, [Qy.column_profile(df, name) for name, df in loaded.items()])
+        return spark.createDataFrame(profile.collect(), profile.schema)     # one row per column
 
 
 def stage_sources(spark: SparkSession, source_root: str, out_root: str | None = None,

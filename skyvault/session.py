@@ -88,6 +88,20 @@ def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.unset(_DROP_SHUFFLES) if before is None else spark.conf.set(_DROP_SHUFFLES, before)
 
 
+_SCAN_SIZE = "spark.sql.files.maxPartitionBytes"
+
+
+@contextmanager
+def small_scans(spark: SparkSession, size: str = "16m") -> Iterator[None]:
+    """Let a task read at most ``size`` of files (but whole row groups), for queries whose tasks hold much more than they read."""
+    before = spark.conf.get(_SCAN_SIZE)
+    spark.conf.set(_SCAN_SIZE, size)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SCAN_SIZE, before)
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
